@@ -7,7 +7,7 @@ DataFrame functions in ``tillroll.plans`` and friends.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import reports
+from tillroll.plans import customers, products, quality, reports, sales
 from tillroll.sources.tables import read_lines
 
 
@@ -39,3 +39,165 @@ def product_country_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_price_list(read_lines(spark, data_dir))
+
+
+# Report cross-checks ---------------------------------------------------------
+
+def report_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.report_totals_reconciliation(read_lines(spark, data_dir))
+
+
+
+# Revenue over time, country and basket ---------------------------------------
+
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.monthly_revenue(read_lines(spark, data_dir))
+
+
+def revenue_rollup_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.revenue_rollup_country_month(read_lines(spark, data_dir))
+
+
+def daily_revenue_rolling_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.daily_revenue_rolling_7d(read_lines(spark, data_dir))
+
+
+def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.daily_revenue_anomalies(read_lines(spark, data_dir))
+
+
+def weekday_hour_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.weekday_hour_revenue(read_lines(spark, data_dir))
+
+
+def country_basket_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.country_basket_value(read_lines(spark, data_dir))
+
+
+def country_price_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.country_price_per_unit(read_lines(spark, data_dir))
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.basket_size_distribution(read_lines(spark, data_dir))
+
+
+def invoice_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.invoice_value_deciles(read_lines(spark, data_dir))
+
+
+
+# Customers -------------------------------------------------------------------
+
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_rfm(read_lines(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_cohort_retention(read_lines(spark, data_dir))
+
+
+def customer_interpurchase_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_interpurchase_gap(read_lines(spark, data_dir))
+
+
+def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_country_history(read_lines(spark, data_dir))
+
+
+def new_vs_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.new_vs_returning_revenue(read_lines(spark, data_dir))
+
+
+def cancellation_summary_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.cancellation_summary_by_customer(read_lines(spark, data_dir))
+
+
+def top_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.top_customers_by_spend(read_lines(spark, data_dir))
+
+
+def top_customers_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.top_customers_per_country(read_lines(spark, data_dir))
+
+
+def cancellation_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.cancellation_matching(read_lines(spark, data_dir))
+
+
+
+# Products --------------------------------------------------------------------
+
+def top_products_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.top_products_by_units(read_lines(spark, data_dir))
+
+
+def top_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.top_products_per_country(read_lines(spark, data_dir))
+
+
+def product_returns_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_returns_rate(read_lines(spark, data_dir))
+
+
+def product_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_lifecycle(read_lines(spark, data_dir))
+
+
+def slow_moving_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.slow_moving_products(read_lines(spark, data_dir))
+
+
+def product_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_price_quantiles(read_lines(spark, data_dir))
+
+
+def approx_distinct_customers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.approx_distinct_customers_per_product(read_lines(spark, data_dir))
+
+
+def approx_product_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.approx_product_price_percentiles(read_lines(spark, data_dir))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.approx_heavy_hitter_products(read_lines(spark, data_dir))
+
+
+def approx_daily_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.approx_daily_distinct_customers(read_lines(spark, data_dir))
+
+
+
+# Data quality ----------------------------------------------------------------
+
+def exact_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.exact_duplicate_lines(read_lines(spark, data_dir))
+
+
+def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.distinct_lines(read_lines(spark, data_dir))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_profile(read_lines(spark, data_dir))
+
+
+def stock_description_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.stock_description_canonical(read_lines(spark, data_dir))
+
+
+def stock_description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.stock_description_conflicts(read_lines(spark, data_dir))
+
+
+def invoice_consistency_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.invoice_consistency_issues(read_lines(spark, data_dir))
+
+
+def country_name_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.country_name_normalization(read_lines(spark, data_dir))
+
+
+def landing_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.landing_lateness_profile(read_lines(spark, data_dir))

@@ -39,3 +39,66 @@ def top_k_with_ties_per_group(df: DataFrame, group: list, value: str, k: int, ra
         .withColumn(rank_col, F.rank().over(w))
         .where(F.col(rank_col) <= k)
     )
+
+
+def with_strictly_smaller(df: DataFrame, value: str, out: str):
+    """Add ``out`` = number of rows of ``df`` whose ``value`` is strictly smaller.
+
+    Returns ``(frame, row_count)``.  This is a global rank computed without
+    a single-partition window:
+
+    1. range-partition on ``value`` and sort each partition (equal values
+       always land in one partition), and checkpoint the result to the
+       shared checkpoint folder so both passes see the same partitions;
+    2. count rows per partition (one small row per partition reaches the
+       Spark driver) and turn the counts into partition offsets;
+    3. in each partition, a row's rank is its partition's offset plus the
+       position of the first row holding its value, computed on Arrow
+       batches with numpy.
+
+    ``value`` must not be null.
+    """
+    import numpy as np
+    from pyspark.sql import types as T
+
+    from tillroll.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    staged = (
+        df.repartitionByRange(F.col(value))
+        .sortWithinPartitions(F.col(value))
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    counts = sorted((r["_pid"], r["count"]) for r in staged.groupBy("_pid").count().collect())
+    offsets, running = {}, 0
+    for pid, c in counts:
+        offsets[pid] = running
+        running += c
+
+    out_schema = T.StructType(
+        [f for f in staged.schema.fields if f.name != "_pid"] + [T.StructField(out, T.LongType(), False)]
+    )
+
+    def rank_partition(batches):
+        seen, prev_first, prev_val, has_prev = 0, 0, None, False
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            base = offsets[int(pdf["_pid"].iloc[0])]
+            v = pdf[value].to_numpy()
+            n = len(v)
+            new = np.ones(n, dtype=bool)
+            if n > 1:
+                new[1:] = v[1:] != v[:-1]
+            if has_prev and v[0] == prev_val:
+                new[0] = False
+            idx = np.arange(seen, seen + n, dtype=np.int64)
+            first = np.maximum.accumulate(np.where(new, idx, prev_first))
+            prev_val, prev_first, has_prev = v[-1], int(first[-1]), True
+            seen += n
+            res = pdf.drop(columns=["_pid"])
+            res[out] = first + base
+            yield res
+
+    return staged.mapInPandas(rank_partition, out_schema), running

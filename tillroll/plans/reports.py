@@ -121,3 +121,35 @@ REPORTS = {
     "product_country_share": product_country_share,
     "product_price_list": product_price_list,
 }
+
+
+def report_totals_reconciliation(lines: DataFrame) -> DataFrame:
+    """Check that the reports agree on total units and total money.
+
+    Sums are taken over the reports' own outputs.  Money values are cast
+    back to DECIMAL(38,3) before summing, which is exact because every
+    published amount has three decimals, so agreement is tested exactly.
+    """
+
+    def total(df: DataFrame, measure: str, report: str, col: str, money: bool) -> DataFrame:
+        value = F.col(col).cast("decimal(38,3)") if money else F.col(col).cast("decimal(38,0)")
+        return df.agg(F.sum(value).cast("decimal(38,3)").alias("_v")).select(
+            F.lit(measure).alias("measure"), F.lit(report).alias("report"), "_v"
+        )
+
+    parts = [
+        total(invoice_summary(lines), "units", "invoice_summary", "nb_elements", False),
+        total(product_units_ranking(lines), "units", "product_units_ranking", "nb_products", False),
+        total(product_country_share(lines), "units", "product_country_share", "total_per_country", False),
+        total(invoice_summary(lines), "money", "invoice_summary", "total", True),
+        total(customer_spend_ranking(lines), "money", "customer_spend_ranking", "total_spent_per_customer", True),
+        total(invoice_price_ratio(lines), "money", "invoice_price_ratio", "total_per_invoice", True),
+    ]
+    allv = parts[0]
+    for p in parts[1:]:
+        allv = allv.unionByName(p)
+    same = Window.partitionBy("measure")
+    agrees = (F.min("_v").over(same).eqNullSafe(F.max("_v").over(same))) & (
+        F.count("_v").over(same) == F.count("*").over(same)
+    )
+    return allv.select("measure", "report", F.col("_v").cast("double").alias("value"), agrees.alias("agrees"))
