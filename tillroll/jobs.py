@@ -7,10 +7,18 @@ DataFrame functions in ``tillroll.plans`` and friends.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import customers, products, quality, reports, sales
+from tillroll.plans import customers, products, publish, quality, reports, sales
+from tillroll.schema import LANDED_SCHEMA
+from tillroll.session import scratch_path
+from tillroll.sources import documents, store
 from tillroll.sources.tables import read_lines
 
 
+def _store(spark: SparkSession, store_root: str = None) -> store.CollectionStore:
+    """The collection store of a job: ``store_root`` or a new folder under the shared folder."""
+    return store.CollectionStore(root=store_root or scratch_path(spark, "store"))
+
+
 # Published sales reports -------------------------------------------------------
 
 def line_subtotal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,3 +209,23 @@ def country_name_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.landing_lateness_profile(read_lines(spark, data_dir))
+
+
+# Stored collections -----------------------------------------------------------
+
+def lines_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents.lines_to_documents(read_lines(spark, data_dir))
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str, store_root: str = None) -> DataFrame:
+    """Fully refresh the raw lines collection, then compare source and stored row counts."""
+    target = _store(spark, store_root)
+    lines = read_lines(spark, data_dir)
+    store.replace_collection(lines, target, publish.RAW_COLLECTION, scratch_path(spark, "staging"))
+    stored = store.read_collection(spark, target, publish.RAW_COLLECTION, schema=LANDED_SCHEMA)
+    return store.reconcile_load(lines, stored)
+
+
+def load_and_publish(spark: SparkSession, data_dir: str, store_root: str = None) -> DataFrame:
+    """Land the lines, reconcile, and publish the six reports to their collections."""
+    return publish.load_and_publish(read_lines(spark, data_dir), _store(spark, store_root), scratch_path(spark, "staging"))
