@@ -11,7 +11,7 @@ from tillroll.plans import customers, products, publish, quality, reports, sales
 from tillroll.schema import LANDED_SCHEMA
 from tillroll.session import scratch_path
 from tillroll.sources import documents, store
-from tillroll.sources.tables import read_lines
+from tillroll.sources.tables import read_lines, read_table
 
 
 def _store(spark: SparkSession, store_root: str = None) -> store.CollectionStore:
@@ -229,3 +229,17 @@ def load_reconciliation(spark: SparkSession, data_dir: str, store_root: str = No
 def load_and_publish(spark: SparkSession, data_dir: str, store_root: str = None) -> DataFrame:
     """Land the lines, reconcile, and publish the six reports to their collections."""
     return publish.load_and_publish(read_lines(spark, data_dir), _store(spark, store_root), scratch_path(spark, "staging"))
+
+
+# Stored line documents -------------------------------------------------------
+
+def document_collection_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents.document_collection_scan(read_table(spark, data_dir, "line_documents"))
+
+
+def document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents.document_quarantine(read_table(spark, data_dir, "line_documents"))
+
+
+def document_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents.document_field_types(read_table(spark, data_dir, "line_documents"))

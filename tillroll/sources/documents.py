@@ -21,3 +21,241 @@ def lines_to_documents(lines: DataFrame) -> DataFrame:
     price = F.round(F.nanvl(F.col("UnitPrice"), F.lit(None).cast("double")), 10)
     fields = [price.alias(f) if f == "UnitPrice" else F.col(f) for f in LINE_FIELDS]
     return lines.select(F.to_json(F.struct(*fields), DOCUMENT_JSON_OPTIONS).alias("document"))
+
+
+# Reading stored documents ------------------------------------------------------
+#
+# A body is parsed twice, both times on the JVM: ``try_parse_json`` gives a
+# VARIANT (null unless valid JSON) whose object is read as
+# MAP<STRING, VARIANT>, which tells each value's JSON type; ``from_json`` as
+# MAP<STRING, STRING> keeps each number's token text, which tells an integer
+# token (no fraction, no exponent) from a float token.
+
+_NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
+_NUMERIC_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+# Failure order of the line fields when a document is validated.
+FIELD_ORDER = LINE_FIELDS
+
+
+def _key_is(field: str):
+    lowered = field.lower()
+    return lambda k, v: F.lower(k) == F.lit(lowered)
+
+
+def _with_parsed(docs: DataFrame) -> DataFrame:
+    """Add the parsed object and, per line field, its value, JSON type, number and text.
+
+    Each step is its own projection so that every parse and key lookup
+    runs once per document, however often later expressions use it.
+    """
+    obj = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "map<string,variant>")
+    parsed = docs.withColumn("_obj", obj).withColumn(
+        "_raw", F.when(F.col("_obj").isNotNull(), F.from_json(F.col("body"), "map<string,string>"))
+    )
+    lookups = {}
+    for i, field in enumerate(LINE_FIELDS):
+        match = F.map_filter(F.col("_obj"), _key_is(field))
+        lookups[f"_m{i}"] = F.size(match) > 0
+        lookups[f"_v{i}"] = F.get(F.map_values(match), 0)
+    parsed = parsed.withColumns(lookups)
+    details = {}
+    for i in range(len(LINE_FIELDS)):
+        v = F.col(f"_v{i}")
+        details[f"_t{i}"] = F.schema_of_variant(v)
+        details[f"_n{i}"] = F.try_variant_get(v, "$", "double")
+        details[f"_s{i}"] = F.try_variant_get(v, "$", "string")
+        details[f"_z{i}"] = F.is_variant_null(v)
+    return parsed.withColumns(details)
+
+
+class _Value:
+    """The value of one line field in a parsed document, matched ignoring key case."""
+
+    def __init__(self, field: str):
+        i = LINE_FIELDS.index(field)
+        self.v = F.col(f"_v{i}")
+        self.type = F.col(f"_t{i}")
+        self.present = F.col(f"_m{i}")
+        self.is_null = ~self.present | F.col(f"_z{i}")
+        self.is_string = ~self.is_null & (self.type == "STRING")
+        self.is_number = ~self.is_null & self.type.rlike(_NUMERIC_TYPE)
+        self.number = F.col(f"_n{i}")
+        self.text = F.col(f"_s{i}")
+        self.integral = self.is_number & (self.number == F.floor(self.number))
+
+    def as_code(self):
+        """Text as written; a number as integer text when it has no fraction."""
+        as_int = F.try_variant_get(self.v, "$", "decimal(38,0)").cast("string")
+        return F.when(self.is_string, self.text).when(self.integral, as_int).when(self.is_number, self.text)
+
+    def code_ok(self):
+        return self.is_null | self.is_string | self.is_number
+
+    def as_text(self):
+        return F.when(self.is_string | self.is_number, self.text)
+
+    def as_integer(self):
+        """A JSON integer, a float with zero fraction, or integer text."""
+        return F.when(self.integral, F.try_variant_get(self.v, "$", "bigint")).when(
+            self.is_string, F.trim(self.text).try_cast("bigint")
+        )
+
+    def integer_ok(self):
+        return self.is_null | (self.integral & self.as_integer().isNotNull())
+
+    def as_price(self):
+        numeric_text = self.is_string & self.text.rlike(_NUMERIC_TEXT)
+        return F.when(self.is_number, self.number).when(numeric_text, F.trim(self.text).try_cast("double"))
+
+    def price_ok(self):
+        return self.is_null | self.as_price().isNotNull()
+
+    def as_timestamp(self):
+        """ISO text as wall-clock time (a trailing Z dropped), or epoch milliseconds as UTC wall-clock."""
+        iso = F.regexp_replace(self.text, r"[Zz]$", "").try_cast("timestamp_ntz")
+        millis = F.round(self.number).cast("bigint")
+        return F.when(self.is_string, iso).when(
+            self.is_number, F.timestamp_add("MILLISECOND", millis, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+        )
+
+    def timestamp_ok(self):
+        return self.is_null | self.as_timestamp().isNotNull()
+
+
+def _typed_fields():
+    values = {f: _Value(f) for f in LINE_FIELDS}
+    typed = {
+        "InvoiceNo": values["InvoiceNo"].as_code(),
+        "StockCode": values["StockCode"].as_code(),
+        "Description": values["Description"].as_text(),
+        "Quantity": values["Quantity"].as_integer(),
+        "InvoiceDate": values["InvoiceDate"].as_timestamp(),
+        "UnitPrice": values["UnitPrice"].as_price(),
+        "CustomerID": values["CustomerID"].as_integer(),
+        "Country": values["Country"].as_text(),
+    }
+    ok = {
+        "InvoiceNo": values["InvoiceNo"].code_ok(),
+        "StockCode": values["StockCode"].code_ok(),
+        "Description": values["Description"].code_ok(),
+        "Quantity": values["Quantity"].integer_ok(),
+        "InvoiceDate": values["InvoiceDate"].timestamp_ok(),
+        "UnitPrice": values["UnitPrice"].price_ok(),
+        "CustomerID": values["CustomerID"].integer_ok(),
+        "Country": values["Country"].code_ok(),
+    }
+    return typed, ok
+
+
+def _first_failure(ok: dict):
+    failing = F.lit(None).cast("string")
+    for name in reversed(FIELD_ORDER):
+        failing = F.when(~ok[name], F.lit(name)).otherwise(failing)
+    return failing
+
+
+def classify_documents(docs: DataFrame) -> DataFrame:
+    """Every document with its typed line fields and, if rejected, reason and field.
+
+    reason is 'malformed_json' when the body is not a JSON object, else
+    'bad_value' when a present, non-null field cannot take its type; field
+    is then the first failing field in line-field order.  Accepted
+    documents have a null reason.
+    """
+    typed, ok = _typed_fields()
+    parsed = _with_parsed(docs)
+    failing = _first_failure(ok)
+    return parsed.select(
+        *[c for c in docs.columns],
+        *[typed[f].alias(f) for f in LINE_FIELDS],
+        F.when(F.col("_obj").isNull(), "malformed_json").when(failing.isNotNull(), "bad_value").alias("reason"),
+        F.when(F.col("_obj").isNotNull(), failing).alias("field"),
+    )
+
+
+def scan_documents(docs: DataFrame) -> DataFrame:
+    """Typed invoice-line rows of the documents that are JSON objects.
+
+    Keys match the line fields ignoring case; an absent key or a value
+    that cannot be converted is null; other keys are ignored.
+    """
+    typed, _ = _typed_fields()
+    parsed = _with_parsed(docs).where(F.col("_obj").isNotNull())
+    return parsed.select("doc_id", *[typed[f].alias(f) for f in LINE_FIELDS])
+
+
+def document_collection_scan(docs: DataFrame, collection: str = "shop.lines") -> DataFrame:
+    """The typed lines of one stored collection, one row per document."""
+    return scan_documents(docs.where(F.col("collection") == collection))
+
+
+def document_quarantine(docs: DataFrame) -> DataFrame:
+    """The rejected documents of every collection, with reason and first failing field."""
+    return (
+        classify_documents(docs)
+        .where(F.col("reason").isNotNull())
+        .select("doc_id", "collection", "reason", "field")
+    )
+
+
+def accepted_lines(docs: DataFrame) -> DataFrame:
+    """Typed lines of the documents that pass validation, with their collection."""
+    return (
+        classify_documents(docs)
+        .where(F.col("reason").isNull())
+        .select("doc_id", "collection", *LINE_FIELDS)
+    )
+
+
+def _json_type(value, raw_text):
+    t = F.schema_of_variant(value)
+    return (
+        F.when(F.is_variant_null(value), F.lit(None))
+        .when(t == "STRING", "string")
+        .when(t == "BOOLEAN", "boolean")
+        .when(t.startswith("OBJECT"), "object")
+        .when(t.startswith("ARRAY"), "array")
+        .when(t.rlike(_NUMERIC_TYPE) & raw_text.rlike(r"^-?[0-9]+$"), "integer")
+        .when(t.rlike(_NUMERIC_TYPE), "float")
+    )
+
+
+def document_field_types(docs: DataFrame) -> DataFrame:
+    """Per top-level key folded to lower case: spellings, presence, nulls and JSON types.
+
+    Each document first summarizes its own keys (a handful per document,
+    with higher-order functions inside the row); only those small summaries
+    are exploded and aggregated, with partial aggregation before the
+    shuffle.
+    """
+    parsed = _with_parsed(docs).where(F.col("_obj").isNotNull())
+    entries = F.transform(
+        F.map_entries(F.col("_obj")),
+        lambda e: F.struct(
+            F.lower(e["key"]).alias("field"),
+            e["key"].alias("spelling"),
+            F.is_variant_null(e["value"]).alias("is_null"),
+            _json_type(e["value"], F.try_element_at(F.col("_raw"), e["key"])).alias("type"),
+        ),
+    )
+    folded = F.array_distinct(F.transform(entries, lambda e: e["field"]))
+
+    def summary(field):
+        mine = F.filter(entries, lambda e: e["field"] == field)
+        return F.struct(
+            field.alias("field"),
+            F.transform(mine, lambda e: e["spelling"]).alias("spellings"),
+            F.exists(mine, lambda e: e["is_null"]).alias("is_null"),
+            F.filter(F.transform(mine, lambda e: e["type"]), lambda t: t.isNotNull()).alias("types"),
+        )
+
+    # One summary per folded key and document: a document spelling a key
+    # twice still counts once.
+    per_field = parsed.select(F.explode(F.transform(folded, summary)).alias("s")).select("s.*")
+    return per_field.groupBy("field").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("spellings")))).alias("spellings"),
+        F.count("*").alias("documents"),
+        F.count(F.when(F.col("is_null"), 1)).alias("null_values"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("types")))).alias("json_types"),
+    )
