@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.plans import customers, products, publish, quality, reports, sales
 from tillroll.schema import LANDED_SCHEMA
 from tillroll.session import scratch_path
-from tillroll.sources import documents, store
+from tillroll.sources import documents, store, workbooks
 from tillroll.sources.tables import read_lines, read_table
 
 
@@ -243,3 +243,13 @@ def document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.document_field_types(read_table(spark, data_dir, "line_documents"))
+
+
+# Spreadsheet extracts --------------------------------------------------------
+
+def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.workbook_lines(read_table(spark, data_dir, "workbooks"))
+
+
+def workbook_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.workbook_file_inventory(read_table(spark, data_dir, "workbooks"))
