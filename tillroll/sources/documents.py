@@ -43,25 +43,48 @@ def _key_is(field: str):
     return lambda k, v: F.lower(k) == F.lit(lowered)
 
 
-def _with_parsed(docs: DataFrame) -> DataFrame:
-    """Add the parsed object and, per line field, its value, JSON type, number and text.
+# Key spellings read directly; documents with any other key take the
+# general case-insensitive lookup over all their keys.
+_USUAL_KEYS = [k for f in LINE_FIELDS for k in (f, f.lower())]
+# from_json reads the usual spellings as VARIANT values in one streaming
+# pass; the positional cast gives the fields names that differ beyond case.
+_USUAL_STRUCT = "struct<" + ", ".join(f"`{k}`: variant" for k in _USUAL_KEYS) + ">"
+_POSITIONAL_STRUCT = "struct<" + ", ".join(f"k{i}: variant" for i in range(len(_USUAL_KEYS))) + ">"
+
 
-    Each step is its own projection so that every parse and key lookup
-    runs once per document, however often later expressions use it.
+def _with_parsed(docs: DataFrame) -> DataFrame:
+    """Add, per document, whether it is a JSON object and, per line field, its
+    value, JSON type, number and text.
+
+    Most documents spell keys either canonically or in lower case, so one
+    ``from_json`` pass reads the sixteen usual spellings as VARIANT values.
+    Only documents carrying some other key (a rarer spelling, or an extra
+    key) also take the general lookup: a case-insensitive filter over the
+    document's map of keys.  Each step is its own projection so that every
+    parse and lookup runs once per document.
     """
-    obj = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "map<string,variant>")
-    parsed = docs.withColumn("_obj", obj).withColumn(
-        "_raw", F.when(F.col("_obj").isNotNull(), F.from_json(F.col("body"), "map<string,string>"))
+    body = F.col("body")
+    parsed = docs.withColumns(
+        {
+            "_obj": F.try_parse_json(body).isNotNull() & F.ltrim(body).startswith("{"),
+            "_usual": F.from_json(body, _USUAL_STRUCT).cast(_POSITIONAL_STRUCT),
+            "_odd": F.size(F.array_except(F.json_object_keys(body), F.array(*[F.lit(k) for k in _USUAL_KEYS]))) > 0,
+        }
+    )
+    parsed = parsed.withColumn(
+        "_map",
+        F.when(F.col("_obj") & F.col("_odd"), F.try_variant_get(F.try_parse_json(body), "$", "map<string,variant>")),
     )
     lookups = {}
     for i, field in enumerate(LINE_FIELDS):
-        match = F.map_filter(F.col("_obj"), _key_is(field))
-        lookups[f"_m{i}"] = F.size(match) > 0
-        lookups[f"_v{i}"] = F.get(F.map_values(match), 0)
+        direct = F.coalesce(F.col("_usual")[f"k{2 * i}"], F.col("_usual")[f"k{2 * i + 1}"])
+        general = F.get(F.map_values(F.map_filter(F.col("_map"), _key_is(field))), 0)
+        lookups[f"_v{i}"] = F.when(~F.col("_obj"), F.lit(None)).when(F.col("_odd"), general).otherwise(direct)
     parsed = parsed.withColumns(lookups)
     details = {}
     for i in range(len(LINE_FIELDS)):
         v = F.col(f"_v{i}")
+        details[f"_m{i}"] = v.isNotNull()
         details[f"_t{i}"] = F.schema_of_variant(v)
         details[f"_n{i}"] = F.try_variant_get(v, "$", "double")
         details[f"_s{i}"] = F.try_variant_get(v, "$", "string")
@@ -169,8 +192,8 @@ def classify_documents(docs: DataFrame) -> DataFrame:
     return parsed.select(
         *[c for c in docs.columns],
         *[typed[f].alias(f) for f in LINE_FIELDS],
-        F.when(F.col("_obj").isNull(), "malformed_json").when(failing.isNotNull(), "bad_value").alias("reason"),
-        F.when(F.col("_obj").isNotNull(), failing).alias("field"),
+        F.when(~F.col("_obj"), "malformed_json").when(failing.isNotNull(), "bad_value").alias("reason"),
+        F.when(F.col("_obj"), failing).alias("field"),
     )
 
 
@@ -181,7 +204,7 @@ def scan_documents(docs: DataFrame) -> DataFrame:
     that cannot be converted is null; other keys are ignored.
     """
     typed, _ = _typed_fields()
-    parsed = _with_parsed(docs).where(F.col("_obj").isNotNull())
+    parsed = _with_parsed(docs).where(F.col("_obj"))
     return parsed.select("doc_id", *[typed[f].alias(f) for f in LINE_FIELDS])
 
 
@@ -229,7 +252,9 @@ def document_field_types(docs: DataFrame) -> DataFrame:
     are exploded and aggregated, with partial aggregation before the
     shuffle.
     """
-    parsed = _with_parsed(docs).where(F.col("_obj").isNotNull())
+    obj = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "map<string,variant>")
+    parsed = docs.withColumn("_obj", obj).where(F.col("_obj").isNotNull())
+    parsed = parsed.withColumn("_raw", F.from_json(F.col("body"), "map<string,string>"))
     entries = F.transform(
         F.map_entries(F.col("_obj")),
         lambda e: F.struct(
