@@ -7,7 +7,7 @@ DataFrame functions in ``tillroll.plans`` and friends.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import customers, products, publish, quality, reports, sales
+from tillroll.plans import baskets, customers, products, publish, quality, reports, sales
 from tillroll.schema import LANDED_SCHEMA
 from tillroll.session import scratch_path
 from tillroll.sources import documents, store, workbooks
@@ -253,3 +253,25 @@ def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.workbook_file_inventory(read_table(spark, data_dir, "workbooks"))
+
+
+# Market baskets ----------------------------------------------------------------
+
+def product_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.product_pair_cooccurrence(read_lines(spark, data_dir))
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.frequent_itemsets(read_lines(spark, data_dir))
+
+
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.association_rules(read_lines(spark, data_dir))
+
+
+def product_similarity_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.product_similarity_top10(read_lines(spark, data_dir))
+
+
+def product_copurchase_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.product_copurchase_communities(read_lines(spark, data_dir))
