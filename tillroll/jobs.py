@@ -275,3 +275,13 @@ def product_similarity_top10(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_copurchase_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.product_copurchase_communities(read_lines(spark, data_dir))
+
+
+# Exploration views -------------------------------------------------------------
+
+def product_country_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_country_pivot(read_lines(spark, data_dir))
+
+
+def invoice_sample_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.invoice_sample_by_country(read_lines(spark, data_dir))

@@ -135,3 +135,17 @@ def approx_daily_distinct_customers(lines: DataFrame, rsd: float = 0.01) -> Data
         .groupBy(F.col("InvoiceDate").cast("date").alias("day"))
         .agg(F.approx_count_distinct("CustomerID", rsd).alias("customers"))
     )
+
+
+def product_country_pivot(lines: DataFrame, null_country: str = "(none)") -> DataFrame:
+    """One row per product, one net-units column per country spelling (the spreadsheet view).
+
+    Countries are taken as written; lines without a country go to the
+    column ``null_country``.  The list of countries (a few hundred names at
+    most, one per spelling) is computed first so the pivot has fixed
+    columns; a product without lines in a country has null there.
+    """
+    country = F.coalesce(F.col("Country"), F.lit(null_country))
+    keyed = lines.select("StockCode", country.alias("_country"), "Quantity")
+    names = sorted(r[0] for r in keyed.select("_country").distinct().collect())
+    return keyed.groupBy("StockCode").pivot("_country", names).agg(F.sum("Quantity"))

@@ -168,3 +168,25 @@ def invoice_value_deciles(lines: DataFrame) -> DataFrame:
         to_money(F.col("total")).alias("total"),
         (F.floor(F.col("_s") * 10 / F.lit(max(n, 1))) + 1).cast("int").alias("decile"),
     )
+
+
+def invoice_sample_by_country(lines: DataFrame, fraction: float = 0.01, seed: int = 42, fractions: dict = None) -> DataFrame:
+    """All lines of a random sample of whole invoices, stratified by the invoice's country.
+
+    Each invoice is kept with probability ``fraction`` (or ``fractions``
+    [country] for its country), decided by a seeded hash of its number, so
+    an invoice is in or out as a whole, the same seed gives the same
+    sample, and the choice does not depend on the invoice's content.  An
+    invoice's country is the first of its lines' countries in code-point
+    order.  With one fraction for every country, no invoice-level
+    aggregation is needed and the sample is a plain filter on the lines.
+    """
+    u = F.pmod(F.xxhash64(F.col("InvoiceNo"), F.lit(seed)), F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
+    if not fractions:
+        return lines.where(u < F.lit(fraction))
+    country = lines.groupBy("InvoiceNo").agg(F.min("Country").alias("_country"))
+    rate = F.lit(fraction)
+    for name, f in fractions.items():
+        rate = F.when(F.col("_country") == F.lit(name), F.lit(f)).otherwise(rate)
+    chosen = country.where(u < rate).select("InvoiceNo")
+    return lines.join(chosen, "InvoiceNo", "left_semi")
