@@ -7,7 +7,7 @@ DataFrame functions in ``tillroll.plans`` and friends.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import baskets, customers, products, publish, quality, reports, sales
+from tillroll.plans import baskets, customers, models, products, publish, quality, reports, sales
 from tillroll.schema import LANDED_SCHEMA
 from tillroll.session import scratch_path
 from tillroll.sources import documents, store, workbooks
@@ -285,3 +285,25 @@ def product_country_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_sample_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.invoice_sample_by_country(read_lines(spark, data_dir))
+
+
+# Models ----------------------------------------------------------------------------
+
+def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_segments_kmeans(read_lines(spark, data_dir))
+
+
+def customer_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_churn_model(read_lines(spark, data_dir))
+
+
+def customer_value_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_value_prediction(read_lines(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.product_recommendations(read_lines(spark, data_dir))
+
+
+def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.weekly_demand_forecast(read_lines(spark, data_dir))
