@@ -8,10 +8,10 @@ tables and compares.
 from pathlib import Path
 
 
-def reference_sql(name: str) -> str:
+def job_sql(name: str) -> str:
     """The SQL statement describing job ``name``'s result."""
     return (Path(__file__).parent / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list:
+def job_sql_names() -> list:
     return sorted(p.stem for p in Path(__file__).parent.glob("*.sql"))
