@@ -97,6 +97,7 @@ def test_reconcile_counts_both_sides(spark, lines):
 def test_documents_round_trip_with_explicit_nulls(spark):
     import datetime as dt
 
+    # Lines made up for the test: spaces, non-ASCII text, NaN price, nulls.
     rows = [
         ("1001", "A", "Mug ", 6, dt.datetime(2024, 1, 2, 3, 4, 5, 678000), 2.55, 17850, "United Kingdom", dt.datetime(2024, 1, 3)),
         ("C1002", None, "CAFÉ 桜", None, None, float("nan"), None, None, dt.datetime(2024, 1, 3)),
