@@ -13,5 +13,7 @@ WITH inv AS (
   UNION ALL SELECT 'money', 'invoice_price_ratio', sum(total) FROM inv
 )
 SELECT measure, report, CAST(v AS DOUBLE) AS value,
-       (min(v) OVER (PARTITION BY measure) = max(v) OVER (PARTITION BY measure)) AS agrees
+       CASE WHEN count(v) OVER (PARTITION BY measure) = 0 THEN true
+            ELSE count(v) OVER (PARTITION BY measure) = count(*) OVER (PARTITION BY measure)
+                 AND min(v) OVER (PARTITION BY measure) = max(v) OVER (PARTITION BY measure) END AS agrees
 FROM v

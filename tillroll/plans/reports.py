@@ -149,7 +149,8 @@ def report_totals_reconciliation(lines: DataFrame) -> DataFrame:
     for p in parts[1:]:
         allv = allv.unionByName(p)
     same = Window.partitionBy("measure")
-    agrees = (F.min("_v").over(same).eqNullSafe(F.max("_v").over(same))) & (
-        F.count("_v").over(same) == F.count("*").over(same)
+    present = F.count("_v").over(same)
+    agrees = F.when(present == 0, F.lit(True)).otherwise(
+        (present == F.count("*").over(same)) & (F.min("_v").over(same) == F.max("_v").over(same))
     )
     return allv.select("measure", "report", F.col("_v").cast("double").alias("value"), agrees.alias("agrees"))
