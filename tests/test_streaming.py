@@ -35,9 +35,9 @@ def land(data_dir, table, order, folder, pieces=4):
     return arrive, pieces
 
 
-def run_with_restarts(run, data_dir, table, order, workdir, **kw):
+def run_with_restarts(run, data_dir, table, order, workdir, pieces=4, **kw):
     folder = os.path.join(workdir, "landing")
-    arrive, pieces = land(data_dir, table, order, folder)
+    arrive, pieces = land(data_dir, table, order, folder, pieces)
     args = (folder, os.path.join(workdir, "out"), os.path.join(workdir, "ckpt"))
     arrive(0, 1)
     run(*args, **kw)
@@ -110,3 +110,35 @@ def test_document_ingest(spark, small_dir, workdir):
 def test_workbook_ingest(spark, small_dir, workdir):
     got = run_with_restarts(lambda *a: streams.run_workbook_ingest(spark, *a), small_dir, "workbooks", "modificationTime", workdir)
     same(got, workbooks.workbook_lines(read_table(spark, small_dir, "workbooks")))
+
+
+def test_late_hours_are_dropped_across_restarts(spark, workdir):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from tillroll.schema import LANDED_SCHEMA
+
+    # Arrivals made up for the test: invoice days 10, 20, then a late day 1,
+    # then day 30 and a late day 2 after a restart.
+    folder = os.path.join(workdir, "landing")
+    os.makedirs(folder)
+    base = time.time() - 1000
+
+    def arrive(i, day):
+        rows = [("1", "A", "d", 1, dt.datetime(2024, 1, day, 9), 1.0, 1, "UK", dt.datetime(2024, 2, 1))] * 3
+        path = os.path.join(folder, f"p{i}.parquet")
+        pq.write_table(pa.Table.from_pylist([dict(zip(LANDED_SCHEMA.fieldNames(), r)) for r in rows]), path)
+        os.utime(path, (base + i, base + i))
+
+    args = (folder, os.path.join(workdir, "out"), os.path.join(workdir, "ckpt"))
+    for i, day in enumerate([10, 20, 1]):
+        arrive(i, day)
+    streams.run_late_line_drop(spark, *args, delay="0 seconds")
+    for i, day in enumerate([30, 2], start=3):
+        arrive(i, day)
+    got = streams.run_late_line_drop(spark, *args, delay="0 seconds").collect()
+    closed = sorted((r.window_start.day, r.lines) for r in got if r.window_start is not None)
+    marker = [r.lines for r in got if r.window_start is None]
+    assert closed == [(10, 3), (20, 3)]
+    assert marker == [2]

@@ -107,3 +107,12 @@ def test_landed_lines_round_trip_through_workbooks(spark, small_dir):
             if isinstance(want, str) and want in workbooks.MISSING_TOKENS:
                 want = None
             assert getattr(r, f) == want, (key, f, getattr(r, f), want)
+
+
+def test_missing_tokens_can_be_kept(spark):
+    rows = [HEADER, ["1", "NA", "N/A", 1, SERIAL, 1.0, 1, "NA"]]
+    df = spark.createDataFrame([("k.xlsx", workbook([("Lines", rows)]))], FILES)
+    kept = workbooks.workbook_lines(df, na_values=()).first()
+    dropped = workbooks.workbook_lines(df).first()
+    assert (kept.StockCode, kept.Description, kept.Country) == ("NA", "N/A", "NA")
+    assert (dropped.StockCode, dropped.Description, dropped.Country) == (None, None, None)

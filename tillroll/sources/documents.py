@@ -12,15 +12,29 @@ DOCUMENT_JSON_OPTIONS = {
 }
 
 
-def lines_to_documents(lines: DataFrame) -> DataFrame:
-    """Encode each line as one JSON document with the eight line fields.
+def to_documents(df: DataFrame, fields=None) -> DataFrame:
+    """Encode each row as one JSON document (column ``document``).
 
-    Nulls are written explicitly, prices are rounded to 10 decimals and a
-    NaN price becomes null, dates are ``yyyy-MM-ddTHH:mm:ss.SSS`` text.
+    Nulls are written explicitly, floating-point values are rounded to 10
+    decimals and NaN becomes null, times are ``yyyy-MM-ddTHH:mm:ss.SSS``
+    text.  ``fields`` picks and orders the columns (all by default).
     """
-    price = F.round(F.nanvl(F.col("UnitPrice"), F.lit(None).cast("double")), 10)
-    fields = [price.alias(f) if f == "UnitPrice" else F.col(f) for f in LINE_FIELDS]
-    return lines.select(F.to_json(F.struct(*fields), DOCUMENT_JSON_OPTIONS).alias("document"))
+    from pyspark.sql import types as T
+
+    kinds = dict((f.name, f.dataType) for f in df.schema.fields)
+    names = list(fields) if fields is not None else list(df.columns)
+
+    def encoded(name):
+        if isinstance(kinds[name], (T.DoubleType, T.FloatType)):
+            return F.round(F.nanvl(F.col(name).cast("double"), F.lit(None).cast("double")), 10).alias(name)
+        return F.col(name)
+
+    return df.select(F.to_json(F.struct(*[encoded(n) for n in names]), DOCUMENT_JSON_OPTIONS).alias("document"))
+
+
+def lines_to_documents(lines: DataFrame) -> DataFrame:
+    """Encode each line as the stored document of the collection: the eight line fields."""
+    return to_documents(lines, LINE_FIELDS)
 
 
 # Reading stored documents ------------------------------------------------------

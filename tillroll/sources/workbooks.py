@@ -176,9 +176,9 @@ def spread_files(files: DataFrame, max_tasks: int = 100_000) -> DataFrame:
     return files.repartitionByRange(max(1, min(n, max_tasks)), "path")
 
 
-def _text(field):
+def _text(field, na_values):
     t = F.col(f"{field}__text")
-    return F.when(~t.isin(*MISSING_TOKENS), t)
+    return F.when(~t.isin(*na_values), t) if na_values else t
 
 
 def _num(field):
@@ -189,18 +189,21 @@ def _integral_text(x):
     return F.when(x == F.floor(x), x.cast("decimal(38,0)").cast("string")).otherwise(x.cast("string"))
 
 
-def _typed_lines(cells: DataFrame) -> DataFrame:
+def _typed_lines(cells: DataFrame, na_values=MISSING_TOKENS) -> DataFrame:
     """Type the raw cells of each line field with Spark expressions."""
 
+    def _text_of(f):
+        return _text(f, tuple(na_values))
+
     def code(f):
-        return F.coalesce(_text(f), _integral_text(_num(f)))
+        return F.coalesce(_text_of(f), _integral_text(_num(f)))
 
     def integer(f):
         n = _num(f)
-        return F.coalesce(F.when(n == F.floor(n), n.cast("bigint")), F.trim(_text(f)).try_cast("bigint"))
+        return F.coalesce(F.when(n == F.floor(n), n.cast("bigint")), F.trim(_text_of(f)).try_cast("bigint"))
 
     def price(f):
-        return F.coalesce(_num(f), F.trim(_text(f)).try_cast("double"))
+        return F.coalesce(_num(f), F.trim(_text_of(f)).try_cast("double"))
 
     def when_(f):
         serial = _num(f)
@@ -208,7 +211,7 @@ def _typed_lines(cells: DataFrame) -> DataFrame:
         base = F.when(F.col("date1904"), F.lit("1904-01-01")).otherwise(base_1900).cast("timestamp_ntz")
         millis = F.round(serial * F.lit(86_400_000.0)).cast("bigint")
         from_serial = F.timestamp_add("MILLISECOND", millis, base)
-        return F.coalesce(from_serial, _text(f).try_cast("timestamp_ntz"))
+        return F.coalesce(from_serial, _text_of(f).try_cast("timestamp_ntz"))
 
     typed = {
         "InvoiceNo": code("InvoiceNo"),
@@ -223,17 +226,24 @@ def _typed_lines(cells: DataFrame) -> DataFrame:
     return cells.select("source_path", "sheet_row", *[typed[f].alias(f) for f in LINE_FIELDS])
 
 
-def workbook_lines(files: DataFrame, spread: bool = True) -> DataFrame:
+def workbook_lines(files: DataFrame, spread: bool = True, na_values=MISSING_TOKENS) -> DataFrame:
     """Every data row of every file's first sheet, typed as an invoice line.
 
     Output: source_path, sheet_row (1-based sheet row) and the eight line
     fields.  Headers are matched to the field names ignoring case, in any
-    column order; absent, error and missing-token cells are null; formulas
-    give their cached value.  A file that is not a workbook fails the job.
+    column order; absent and error cells are null, and so are text cells
+    equal to one of ``na_values`` (pass ``()`` to keep such text);
+    formulas give their cached value.  A file that is not a workbook fails
+    the job.
     """
     src = spread_files(files.select("path", "content")) if spread else files.select("path", "content")
     cells = src.mapInPandas(_decode_cells, _cells_schema())
-    return _typed_lines(cells)
+    return _typed_lines(cells, na_values)
+
+
+def read_workbooks(spark: SparkSession, pattern: str, na_values=MISSING_TOKENS) -> DataFrame:
+    """The typed line rows of every ``.xlsx`` file under a landing folder."""
+    return workbook_lines(read_workbook_files(spark, pattern), na_values=na_values)
 
 
 def read_workbook_files(spark: SparkSession, pattern: str) -> DataFrame:

@@ -143,23 +143,45 @@ def run_late_line_drop(spark, folder, table, checkpoint, delay="2 days", files_p
     """Closed hours (append mode) plus the number of lines dropped as too late.
 
     Returns window_start, window_end, revenue, lines of every closed hour,
-    and one extra row with null window bounds whose ``lines`` is the count
-    of dropped late lines of this run, taken from the state operator
-    metrics Spark reports for each micro-batch.
+    and one extra row with null window bounds whose ``lines`` is the number
+    of late rows Spark dropped behind the watermark so far.  Spark drops
+    and counts them after each partition has pre-aggregated its lines, so
+    late lines of one hour in one partition count once.  The per-batch
+    counts come from the state-operator progress and are kept in
+    ``<table>-dropped/batch_id=<n>``, so they add up across restarts; a run
+    records the batches Spark still reports at its end (the most recent
+    ``spark.sql.streaming.numRecentProgressUpdates``).
     """
     lines = read_stream(spark, folder, LANDED_SCHEMA, files_per_batch)
     q = run_available(_start(hourly_revenue_with_watermark(lines, delay), table, checkpoint, "append", _hourly_out))
-    dropped = sum(op.numRowsDroppedByWatermark for p in q.recentProgress for op in p.stateOperators)
+    counts = [
+        (p.batchId, sum(op.numRowsDroppedByWatermark for op in p.stateOperators)) for p in q.recentProgress
+    ]
+    dropped_table = f"{table.rstrip('/')}-dropped"
+    for batch_id, dropped in counts:
+        spark.createDataFrame([(batch_id, dropped)], "batch long, dropped long").write.mode("overwrite").parquet(
+            f"{dropped_table}/batch_id={batch_id}"
+        )
     closed = read_appended(spark, table)
-    marker = spark.range(1).select(
+    if counts or _exists(spark, dropped_table):
+        total = read_appended(spark, dropped_table).agg(F.sum("dropped").alias("lines"))
+    else:
+        total = spark.range(1).select(F.lit(0).cast("bigint").alias("lines"))
+    marker = total.select(
         F.lit(None).cast("timestamp_ntz").alias("window_start"),
         F.lit(None).cast("timestamp_ntz").alias("window_end"),
         F.lit(None).cast("double").alias("revenue"),
-        F.lit(dropped).cast("bigint").alias("lines"),
+        F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
     )
     return closed.unionByName(marker)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 # First purchase per customer --------------------------------------------------------
 
 def first_purchases(lines: DataFrame) -> DataFrame:
