@@ -7,7 +7,11 @@ Steps, in order:
 2. reconcile the source row count with the stored row count;
 3. compute every report from the stored collection and overwrite its
    collection; a failing report does not stop the others, and all
-   failures are raised together at the end.
+   failures are raised together at the end.  Two reports are derived from
+   other published reports rather than from the lines (the price ratio
+   from the invoice summary, the product ranking from the country split),
+   so the lines are scanned four times instead of six; if the report they
+   derive from failed, they are computed from the lines.
 
 Every write is a full overwrite of its collection, so running the job
 again after it was stopped at any point leaves the same collections as
@@ -19,7 +23,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tillroll.plans.reports import REPORT_COLLECTIONS, REPORTS
+from tillroll.plans.reports import DERIVED_REPORTS, REPORT_COLLECTIONS, REPORTS
 from tillroll.schema import LANDED_SCHEMA
 from tillroll.sources.store import CollectionStore, read_collection, reconcile_load, replace_collection, write_collection
 
@@ -67,12 +71,21 @@ def load_and_publish(
     if not check["matches"]:
         raise LoadMismatchError(f"source has {check['source_rows']} rows, store has {check['stored_rows']}")
 
+    derive = DERIVED_REPORTS if reports is REPORTS else {}
+    order = [n for n in reports if n not in derive] + [n for n in reports if n in derive]
     written = [("raw_load", RAW_COLLECTION, loaded)]
+    published = set()
     failures = {}
-    for name, build in reports.items():
-        collection = collections[name]
+    for name in order:
+        build, collection = reports[name], collections[name]
         try:
-            write_collection(build(stored), store, collection, "overwrite")
+            if name in derive and derive[name][0] in published:
+                source, from_report = derive[name]
+                report = from_report(read_collection(spark, store, collections[source]))
+            else:
+                report = build(stored)
+            write_collection(report, store, collection, "overwrite")
+            published.add(name)
             rows = read_collection(spark, store, collection).count()
             written.append((name, collection, rows))
         except Exception as exc:  # keep publishing the other reports

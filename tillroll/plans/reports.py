@@ -154,3 +154,41 @@ def report_totals_reconciliation(lines: DataFrame) -> DataFrame:
         (present == F.count("*").over(same)) & (F.min("_v").over(same) == F.max("_v").over(same))
     )
     return allv.select("measure", "report", F.col("_v").cast("double").alias("value"), agrees.alias("agrees"))
+
+
+def invoice_price_ratio_from_summary(summary: DataFrame) -> DataFrame:
+    """invoice_price_ratio computed from invoice_summary's rows instead of the lines.
+
+    The summary already holds each invoice's rounded total and net units;
+    a three-decimal double turns back into the exact DECIMAL(20,3), so the
+    ratio equals the one computed from the lines, without a scan or shuffle
+    of the lines.
+    """
+    total = F.col("total").cast("decimal(20,3)")
+    return summary.select(
+        "InvoiceNo",
+        F.col("total").alias("total_per_invoice"),
+        F.col("nb_elements").alias("nb_elem_per_invoice"),
+        ratio(total, F.col("nb_elements"), 3).alias("price_quantity_ratio"),
+    )
+
+
+def product_units_ranking_from_country_share(share: DataFrame) -> DataFrame:
+    """product_units_ranking computed from product_country_share's rows.
+
+    A product's net units are the sum of its per-country net units (null
+    when all are null, as for the lines), so the ranking aggregates one row
+    per (product, country) instead of every line.
+    """
+    return (
+        share.groupBy("StockCode")
+        .agg(F.sum("total_per_country").alias("nb_products"))
+        .orderBy(F.col("nb_products").desc_nulls_last(), F.col("StockCode").asc_nulls_first())
+    )
+
+
+# Reports that the publishing job derives from another published report.
+DERIVED_REPORTS = {
+    "invoice_price_ratio": ("invoice_summary", invoice_price_ratio_from_summary),
+    "product_units_ranking": ("product_country_share", product_units_ranking_from_country_share),
+}
