@@ -162,3 +162,12 @@ def test_rerun_after_stop_equals_clean_run(spark, lines, workdir):
     second = publish.load_and_publish(lines, clean, os.path.join(workdir, "s3"))
     assert bag(first) == bag(second)
     assert _collections(spark, stopped) == _collections(spark, clean)
+
+
+def test_scale_settings_grow_with_input():
+    from tillroll.session import scale_settings
+
+    small, big = scale_settings(10 << 20), scale_settings(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
