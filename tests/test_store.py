@@ -171,3 +171,17 @@ def test_scale_settings_grow_with_input():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (128 << 20)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_publish_workbooks_equals_reports_of_the_extracts(spark, small_dir, workdir):
+    from tillroll import jobs
+    from tillroll.sources import workbooks
+    from tillroll.sources.tables import read_table
+
+    out = {r.report: r.rows for r in jobs.publish_workbooks(spark, small_dir, os.path.join(workdir, "s")).collect()}
+    lines = workbooks.workbook_lines(read_table(spark, small_dir, "workbooks"))
+    assert out["raw_load"] == lines.count()
+    for name in REPORTS:
+        assert out[name] == REPORTS[name](lines).count()
+    docs = os.listdir(os.path.join(workdir, "s", "shop", "lines"))
+    assert any(f.endswith(".json") for f in docs)

@@ -307,3 +307,15 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.weekly_demand_forecast(read_lines(spark, data_dir))
+
+
+def publish_workbooks(spark: SparkSession, data_dir: str, store_root: str = None) -> DataFrame:
+    """Spreadsheet extracts to published reports, with the raw lines kept as JSON documents.
+
+    The lines of every extract are decoded, stored as the raw ``lines``
+    collection in JSON form (a document collection), reconciled, read back
+    with their types, and the six reports are published from them.
+    """
+    target = store.CollectionStore(root=store_root or scratch_path(spark, "store"), format="json")
+    lines = workbooks.workbook_lines(read_table(spark, data_dir, "workbooks"))
+    return publish.load_and_publish(lines, target, scratch_path(spark, "staging"))

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tillroll.plans.reports import DERIVED_REPORTS, REPORT_COLLECTIONS, REPORTS
-from tillroll.schema import LANDED_SCHEMA
 from tillroll.sources.store import CollectionStore, read_collection, reconcile_load, replace_collection, write_collection
 
 log = logging.getLogger(__name__)
@@ -65,7 +64,7 @@ def load_and_publish(
     collections = REPORT_COLLECTIONS if collections is None else collections
 
     loaded = replace_collection(lines, store, RAW_COLLECTION, staging_root)
-    stored = read_collection(spark, store, RAW_COLLECTION, schema=LANDED_SCHEMA)
+    stored = read_collection(spark, store, RAW_COLLECTION, schema=lines.schema)
     check = reconcile_load(lines, stored).first()
     log.info("raw load: %s source rows, %s stored rows", check["source_rows"], check["stored_rows"])
     if not check["matches"]:
