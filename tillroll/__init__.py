@@ -5,5 +5,3 @@ collections, stores them in named collections, and computes reports over
 them.  Every function takes and returns DataFrames; nothing is collected
 to the Spark driver except bounded summaries (a few counts or bounds).
 """
-
-__all__ = ["schema"]

@@ -26,14 +26,6 @@ def subtotal(quantity="Quantity", price="UnitPrice") -> Column:
     return F.round(_col(quantity).cast(QUANTITY_TYPE) * _col(price).cast(PRICE_TYPE), 3)
 
 
-def money_sum(amount: Column) -> Column:
-    """Sum of exact decimal amounts, rounded to 3 decimals and returned as double.
-
-    Nulls are skipped; the sum is null when every input is null.
-    """
-    return F.round(F.sum(amount), 3).cast("double")
-
-
 def to_money(amount: Column) -> Column:
     """Exact decimal amount as a double."""
     return amount.cast("double")
@@ -56,7 +48,3 @@ def money_total(amount: Column) -> Column:
     """Exact sum of amounts rounded to 3 decimals, kept as a decimal."""
     return F.round(F.sum(amount), 3)
 
-
-def money_sum_exact(amount: Column) -> Column:
-    """Exact sum of decimal amounts (3-decimal subtotals stay exact); null if all are null."""
-    return F.sum(amount)

@@ -131,19 +131,23 @@ def report_totals_reconciliation(lines: DataFrame) -> DataFrame:
     published amount has three decimals, so agreement is tested exactly.
     """
 
-    def total(df: DataFrame, measure: str, report: str, col: str, money: bool) -> DataFrame:
-        value = F.col(col).cast("decimal(38,3)") if money else F.col(col).cast("decimal(38,0)")
-        return df.agg(F.sum(value).cast("decimal(38,3)").alias("_v")).select(
-            F.lit(measure).alias("measure"), F.lit(report).alias("report"), "_v"
-        )
+    def sums(df: DataFrame, report: str, columns: dict) -> DataFrame:
+        """One aggregation over a report: a (measure, report, value) row per measure."""
+        aggs = [
+            F.sum(F.col(c).cast("decimal(38,3)" if m == "money" else "decimal(38,0)")).cast("decimal(38,3)").alias(m)
+            for m, c in columns.items()
+        ]
+        wide = df.agg(*aggs)
+        return wide.select(
+            F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("_v")) for m in columns])).alias("s")
+        ).select("s.measure", F.lit(report).alias("report"), "s._v")
 
     parts = [
-        total(invoice_summary(lines), "units", "invoice_summary", "nb_elements", False),
-        total(product_units_ranking(lines), "units", "product_units_ranking", "nb_products", False),
-        total(product_country_share(lines), "units", "product_country_share", "total_per_country", False),
-        total(invoice_summary(lines), "money", "invoice_summary", "total", True),
-        total(customer_spend_ranking(lines), "money", "customer_spend_ranking", "total_spent_per_customer", True),
-        total(invoice_price_ratio(lines), "money", "invoice_price_ratio", "total_per_invoice", True),
+        sums(invoice_summary(lines), "invoice_summary", {"units": "nb_elements", "money": "total"}),
+        sums(product_units_ranking(lines), "product_units_ranking", {"units": "nb_products"}),
+        sums(product_country_share(lines), "product_country_share", {"units": "total_per_country"}),
+        sums(customer_spend_ranking(lines), "customer_spend_ranking", {"money": "total_spent_per_customer"}),
+        sums(invoice_price_ratio(lines), "invoice_price_ratio", {"money": "total_per_invoice"}),
     ]
     allv = parts[0]
     for p in parts[1:]:
