@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.spread import spread_small_input
 from tillroll.schema import LINE_FIELDS
 
 # JSON options for the stored form: explicit nulls and millisecond ISO wall-clock times.
@@ -78,7 +79,7 @@ def _with_parsed(docs: DataFrame) -> DataFrame:
     parse and lookup runs once per document.
     """
     body = F.col("body")
-    parsed = docs.withColumns(
+    parsed = spread_small_input(docs).withColumns(
         {
             "_obj": F.try_parse_json(body).isNotNull() & F.ltrim(body).startswith("{"),
             "_usual": F.from_json(body, _USUAL_STRUCT).cast(_POSITIONAL_STRUCT),
@@ -203,12 +204,16 @@ def classify_documents(docs: DataFrame) -> DataFrame:
     typed, ok = _typed_fields()
     parsed = _with_parsed(docs)
     failing = _first_failure(ok)
-    return parsed.select(
-        *[c for c in docs.columns],
+    columns = [
+        *[F.col(c) for c in docs.columns],
         *[typed[f].alias(f) for f in LINE_FIELDS],
         F.when(~F.col("_obj"), "malformed_json").when(failing.isNotNull(), "bad_value").alias("reason"),
         F.when(F.col("_obj"), failing).alias("field"),
-    )
+    ]
+    # The classification is wrapped in a one-row generator: a later filter
+    # on reason then stays above it instead of being pushed down with every
+    # parse and lookup inlined into the condition.
+    return parsed.select(F.inline(F.array(F.struct(*columns))))
 
 
 def scan_documents(docs: DataFrame) -> DataFrame:
