@@ -198,3 +198,16 @@ def test_odd_values_in_made_up_documents(spark):
         "f": ("bad_value", "InvoiceNo"),
     }
     assert not math.isnan(a.UnitPrice)
+
+
+def test_field_types_count_a_twice_spelled_key_once(spark):
+    # Documents made up for the test: the first spells InvoiceNo twice, one of them null.
+    df = spark.createDataFrame(
+        [("a", "shop.lines", '{"InvoiceNo": 1, "invoiceno": null, "Quantity": 2.5}'),
+         ("b", "shop.lines", '{"invoiceno": "C1", "quantity": 3}')],
+        "doc_id string, collection string, body string")
+    got = {r.field: (r.spellings, r.documents, r.null_values, r.json_types) for r in documents.document_field_types(df).collect()}
+    assert got == {
+        "invoiceno": (["InvoiceNo", "invoiceno"], 2, 1, ["integer", "string"]),
+        "quantity": (["Quantity", "quantity"], 2, 0, ["float", "integer"]),
+    }

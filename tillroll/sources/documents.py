@@ -266,38 +266,48 @@ def _json_type(value, raw_text):
 def document_field_types(docs: DataFrame) -> DataFrame:
     """Per top-level key folded to lower case: spellings, presence, nulls and JSON types.
 
-    Each document first summarizes its own keys (a handful per document,
-    with higher-order functions inside the row); only those small summaries
-    are exploded and aggregated, with partial aggregation before the
-    shuffle.
+    Each document's keys are exploded into rows with plain column
+    expressions.  A document counts once per folded key: the few documents
+    that spell a key twice are first grouped per (document, key); all
+    others go straight to the per-key aggregation, which combines
+    map-side before its shuffle.
     """
-    obj = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "map<string,variant>")
-    parsed = docs.withColumn("_obj", obj).where(F.col("_obj").isNotNull())
-    parsed = parsed.withColumn("_raw", F.from_json(F.col("body"), "map<string,string>"))
-    entries = F.transform(
-        F.map_entries(F.col("_obj")),
-        lambda e: F.struct(
-            F.lower(e["key"]).alias("field"),
-            e["key"].alias("spelling"),
-            F.is_variant_null(e["value"]).alias("is_null"),
-            _json_type(e["value"], F.try_element_at(F.col("_raw"), e["key"])).alias("type"),
-        ),
+    body = F.col("body")
+    obj = F.try_variant_get(F.try_parse_json(body), "$", "map<string,variant>")
+    parsed = spread_small_input(docs).select("doc_id", obj.alias("_obj"), body).where(F.col("_obj").isNotNull())
+    sep = "\u0000"
+    folded = F.split(F.lower(F.array_join(F.map_keys(F.col("_obj")), sep)), sep)
+    parsed = parsed.select(
+        "doc_id",
+        F.from_json(body, "map<string,string>").alias("_raw"),
+        (F.size(F.array_distinct(folded)) < F.size(folded)).alias("_twice"),
+        F.explode(F.col("_obj")).alias("spelling", "_value"),
+    )
+    rows = parsed.select(
+        "doc_id",
+        "_twice",
+        F.lower(F.col("spelling")).alias("field"),
+        "spelling",
+        F.is_variant_null(F.col("_value")).alias("is_null"),
+        _json_type(F.col("_value"), F.try_element_at(F.col("_raw"), F.col("spelling"))).alias("type"),
+    )
+    single = rows.where(~F.col("_twice")).select(
+        "field",
+        F.array("spelling").alias("spellings"),
+        "is_null",
+        F.when(F.col("type").isNotNull(), F.array("type")).otherwise(F.array().cast("array<string>")).alias("types"),
     )
-    folded = F.array_distinct(F.transform(entries, lambda e: e["field"]))
-
-    def summary(field):
-        mine = F.filter(entries, lambda e: e["field"] == field)
-        return F.struct(
-            field.alias("field"),
-            F.transform(mine, lambda e: e["spelling"]).alias("spellings"),
-            F.exists(mine, lambda e: e["is_null"]).alias("is_null"),
-            F.filter(F.transform(mine, lambda e: e["type"]), lambda t: t.isNotNull()).alias("types"),
+    twice = (
+        rows.where(F.col("_twice"))
+        .groupBy("doc_id", "field")
+        .agg(
+            F.collect_set("spelling").alias("spellings"),
+            F.max("is_null").alias("is_null"),
+            F.collect_set("type").alias("types"),
         )
-
-    # One summary per folded key and document: a document spelling a key
-    # twice still counts once.
-    per_field = parsed.select(F.explode(F.transform(folded, summary)).alias("s")).select("s.*")
-    return per_field.groupBy("field").agg(
+        .drop("doc_id")
+    )
+    return single.unionByName(twice).groupBy("field").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("spellings")))).alias("spellings"),
         F.count("*").alias("documents"),
         F.count(F.when(F.col("is_null"), 1)).alias("null_values"),
