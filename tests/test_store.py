@@ -185,3 +185,13 @@ def test_publish_workbooks_equals_reports_of_the_extracts(spark, small_dir, work
         assert out[name] == REPORTS[name](lines).count()
     docs = os.listdir(os.path.join(workdir, "s", "shop", "lines"))
     assert any(f.endswith(".json") for f in docs)
+
+
+def test_command_line_publish_and_run(spark, small_dir, workdir, capsys):
+    from tillroll.__main__ import main
+
+    assert main(["publish", small_dir, os.path.join(workdir, "cli-store")]) == 0
+    printed = capsys.readouterr().out.splitlines()
+    assert len(printed) == 7 and printed[0].startswith("raw_load\tlines\t")
+    assert main(["run", "monthly_revenue", small_dir, os.path.join(workdir, "cli-out")]) == 0
+    assert spark.read.parquet(os.path.join(workdir, "cli-out")).count() > 0

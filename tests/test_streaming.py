@@ -142,3 +142,35 @@ def test_late_hours_are_dropped_across_restarts(spark, workdir):
     marker = [r.lines for r in got if r.window_start is None]
     assert closed == [(10, 3), (20, 3)]
     assert marker == [2]
+
+
+def test_xlsx_landing_folder_stream(spark, workdir):
+    from tillroll.schema import LINE_FIELDS
+
+    from .xlsx import workbook
+
+    folder = os.path.join(workdir, "landing")
+    os.makedirs(os.path.join(folder, "2024", "01"))
+    base = time.time() - 1000
+    # Extracts made up for the test.
+    books = {
+        "2024/01/a.xlsx": [list(LINE_FIELDS), ["1", "A", "x", 1, 45000.5, 1.5, 7, "UK"]],
+        "2024/01/b.xlsx": [list(LINE_FIELDS), ["2", "B", "y", 2, 45001.25, 2.5, 8, "FR"], ["3", "C", "z", 3, 45002.0, 3.5, None, "DE"]],
+    }
+
+    def land(name, i):
+        path = os.path.join(folder, name)
+        with open(path, "wb") as f:
+            f.write(workbook([("Lines", books[name])]))
+        os.utime(path, (base + i, base + i))
+
+    def run():
+        files = streams.read_workbook_stream(spark, folder)
+        return streams.run_workbook_ingest(spark, folder, os.path.join(workdir, "out"), os.path.join(workdir, "ckpt"), files=files)
+
+    land("2024/01/a.xlsx", 0)
+    run()
+    land("2024/01/b.xlsx", 1)
+    got = sorted((os.path.basename(r.source_path), r.sheet_row, r.InvoiceNo) for r in run().collect())
+    assert got == [("a.xlsx", 2, "1"), ("b.xlsx", 2, "2"), ("b.xlsx", 3, "3")]
+    assert run().count() == 3

@@ -247,14 +247,31 @@ def run_document_ingest(spark, folder, lines_table, quarantine_table, checkpoint
 
 # Spreadsheet extracts ------------------------------------------------------------------
 
-def run_workbook_ingest(spark, folder, table, checkpoint, files_per_batch=1) -> DataFrame:
+def read_workbook_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """``.xlsx`` files arriving in a landing folder, as a stream of (path, ..., content) rows."""
+    schema = T.StructType([f if f.name != "modificationTime" else T.StructField(f.name, T.TimestampType()) for f in WORKBOOK_SCHEMA])
+    return (
+        spark.readStream.format("binaryFile")
+        .schema(schema)
+        .option("pathGlobFilter", "*.xlsx")
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .load(folder)
+    )
+
+
+def run_workbook_ingest(spark, folder, table, checkpoint, files_per_batch=1, files: DataFrame = None) -> DataFrame:
     """Land the lines of newly arrived extracts; each path is landed once.
 
-    The stream keeps the set of paths already seen as state, so an extract
-    delivered again under the same path is skipped, while a re-sent copy
-    under a new path lands again.
+    ``files`` is a stream of workbook files (path, modificationTime,
+    length, content); by default the Parquet records of stored extracts
+    arriving in ``folder``.  Use ``read_workbook_stream`` for a folder of
+    ``.xlsx`` files.  The stream keeps the set of paths already seen as
+    state, so an extract delivered again under the same path is skipped,
+    while a re-sent copy under a new path lands again.
     """
-    files = read_stream(spark, folder, WORKBOOK_SCHEMA, files_per_batch).dropDuplicates(["path"])
-    q = _start(files, table, checkpoint, "append", lambda b: workbooks.workbook_lines(b))
+    if files is None:
+        files = read_stream(spark, folder, WORKBOOK_SCHEMA, files_per_batch)
+    q = _start(files.dropDuplicates(["path"]), table, checkpoint, "append", lambda b: workbooks.workbook_lines(b))
     run_available(q)
     return read_appended(spark, table)
