@@ -90,3 +90,21 @@ def test_similarity_is_symmetric_and_ranked(spark, small_dir):
         if (b, a) in sim:
             assert abs(sim[(b, a)] - s) < 1e-12
     assert top.groupBy("StockCode").agg(F.max("rank").alias("m")).where(F.col("m") > 10).count() == 0
+
+
+def test_block_counter_walks_large_baskets_in_tiles(monkeypatch):
+    import pandas as pd
+
+    import tillroll.operators.pairs as pairs
+
+    monkeypatch.setattr(pairs, "_MERGE_AT", 50)
+    rows = [("B1", f"I{k:03d}") for k in range(40)] + [("B2", f"I{k:03d}") for k in range(0, 40, 3)] + [("B3", "I001"), ("B3", "I002")]
+    got = pairs._count_block(pd.DataFrame(rows, columns=["basket", "item"]))
+    grouped = {}
+    for b, i in rows:
+        grouped.setdefault(b, set()).add(i)
+    expected = Counter()
+    for items in grouped.values():
+        for a, c in itertools.combinations(sorted(items), 2):
+            expected[(a, c)] += 1
+    assert dict(zip(zip(got.item_a, got.item_b), got.baskets)) == dict(expected)

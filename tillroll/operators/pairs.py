@@ -46,18 +46,33 @@ def _count_block(pdf: pd.DataFrame) -> pd.DataFrame:
     keys, counts, pending, held = np.empty(0, np.int64), np.empty(0, np.int64), [], 0
     # Baskets of equal size are handled together: their items form a matrix
     # whose column pairs (i < j) are the pairs of every basket at once.
+    def add(codes):
+        nonlocal keys, counts, pending, held
+        pending.append(codes)
+        held += codes.size
+        if held >= _MERGE_AT:
+            keys, counts = _merge(keys, counts, pending)
+            pending, held = [], 0
+
     for m in np.unique(sizes[sizes >= 2]):
         rows = starts[sizes == m]
+        if m * (m - 1) // 2 > _MERGE_AT:
+            # A very large basket: walk its pair triangle a few rows at a time.
+            for r in rows:
+                basket = items[r:r + m]
+                step = max(1, _MERGE_AT // m)
+                for a0 in range(0, m - 1, step):
+                    a = np.arange(a0, min(a0 + step, m - 1))
+                    i = np.repeat(a, m - 1 - a)
+                    j = np.concatenate([np.arange(x + 1, m) for x in a])
+                    add(basket[i] * p + basket[j])
+            continue
         mat = items[rows[:, None] + np.arange(m)[None, :]]
         i, j = np.triu_indices(m, 1)
         step = max(1, _MERGE_AT // len(i))
         for r in range(0, len(rows), step):
             block = mat[r:r + step]
-            pending.append((block[:, i] * p + block[:, j]).ravel())
-            held += pending[-1].size
-            if held >= _MERGE_AT:
-                keys, counts = _merge(keys, counts, pending)
-                pending, held = [], 0
+            add((block[:, i] * p + block[:, j]).ravel())
     if pending:
         keys, counts = _merge(keys, counts, pending)
     return pd.DataFrame({"item_a": labels[keys // p], "item_b": labels[keys % p], "baskets": counts})
