@@ -279,6 +279,10 @@ def product_copurchase_communities(spark: SparkSession, data_dir: str) -> DataFr
 
 # Exploration views -------------------------------------------------------------
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_price_history(read_lines(spark, data_dir))
+
+
 def product_country_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_country_pivot(read_lines(spark, data_dir))
 

@@ -149,3 +149,22 @@ def product_country_pivot(lines: DataFrame, null_country: str = "(none)") -> Dat
     keyed = lines.select("StockCode", country.alias("_country"), "Quantity")
     names = sorted(r[0] for r in keyed.select("_country").distinct().collect())
     return keyed.groupBy("StockCode").pivot("_country", names).agg(F.sum("Quantity"))
+
+
+def product_price_history(lines: DataFrame) -> DataFrame:
+    """Each product's distinct prices with when they were charged and how much sold at them.
+
+    The price list report with time: per (StockCode, UnitPrice) pair with a
+    known product and price, the first and last invoice time, the number of
+    lines and the net units.  One hash aggregation.
+    """
+    return (
+        lines.where(F.col("StockCode").isNotNull() & F.col("UnitPrice").isNotNull())
+        .groupBy("StockCode", "UnitPrice")
+        .agg(
+            F.min("InvoiceDate").alias("first_sold"),
+            F.max("InvoiceDate").alias("last_sold"),
+            F.count("*").alias("lines"),
+            F.sum("Quantity").alias("units"),
+        )
+    )
