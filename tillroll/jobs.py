@@ -279,6 +279,14 @@ def product_copurchase_communities(spark: SparkSession, data_dir: str) -> DataFr
 
 # Exploration views -------------------------------------------------------------
 
+def country_revenue_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.country_revenue_canonical(read_lines(spark, data_dir))
+
+
+def customer_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_cohort_revenue(read_lines(spark, data_dir))
+
+
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_price_history(read_lines(spark, data_dir))
 
