@@ -93,7 +93,8 @@ def test_late_lines_are_dropped_and_counted(spark, small_dir, workdir):
     assert len(marker) == 1
     closed = sum(r.lines for r in rows if r.window_start is not None)
     dated = read_lines(spark, small_dir).where(F.col("InvoiceDate").isNotNull()).count()
-    assert closed <= dated
+    still_open = spark.read.format("statestore").load(os.path.join(workdir, "ckpt")).agg(F.sum("value.count")).first()[0] or 0
+    assert closed + still_open + marker[0].lines == dated
 
 
 def test_document_ingest(spark, small_dir, workdir):
@@ -141,7 +142,7 @@ def test_late_hours_are_dropped_across_restarts(spark, workdir):
     closed = sorted((r.window_start.day, r.lines) for r in got if r.window_start is not None)
     marker = [r.lines for r in got if r.window_start is None]
     assert closed == [(10, 3), (20, 3)]
-    assert marker == [2]
+    assert marker == [6]  # the three lines of day 1 and the three of day 2
 
 
 def test_xlsx_landing_folder_stream(spark, workdir):

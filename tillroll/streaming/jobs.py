@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tillroll.functions.money import subtotal, to_money
 from tillroll.schema import LANDED_FIELDS, LANDED_SCHEMA
 from tillroll.sources import documents, workbooks
-from tillroll.streaming.sinks import batch_writer, read_appended, read_latest, run_available
+from tillroll.streaming.sinks import batch_writer, read_appended, read_latest, run_available, run_collecting_progress
 
 DOCUMENT_SCHEMA = T.StructType(
     [
@@ -144,44 +144,42 @@ def run_late_line_drop(spark, folder, table, checkpoint, delay="2 days", files_p
 
     Returns window_start, window_end, revenue, lines of every closed hour,
     and one extra row with null window bounds whose ``lines`` is the number
-    of late rows Spark dropped behind the watermark so far.  Spark drops
-    and counts them after each partition has pre-aggregated its lines, so
-    late lines of one hour in one partition count once.  The per-batch
-    counts come from the state-operator progress and are kept in
-    ``<table>-dropped/batch_id=<n>``, so they add up across restarts; a run
-    records the batches Spark still reports at its end (the most recent
-    ``spark.sql.streaming.numRecentProgressUpdates``).
+    of dated lines dropped behind the watermark so far.  That count is
+    exact: every dated line that arrived (counted per batch with
+    ``observe`` and kept in ``<table>-arrivals/batch_id=<n>``, so the
+    counts add up across restarts) is either in a closed hour, in an hour
+    still open in the query's state (read with Spark's state-store
+    reader), or dropped.
     """
-    lines = read_stream(spark, folder, LANDED_SCHEMA, files_per_batch)
-    q = run_available(_start(hourly_revenue_with_watermark(lines, delay), table, checkpoint, "append", _hourly_out))
-    counts = [
-        (p.batchId, sum(op.numRowsDroppedByWatermark for op in p.stateOperators)) for p in q.recentProgress
-    ]
-    dropped_table = f"{table.rstrip('/')}-dropped"
-    for batch_id, dropped in counts:
-        spark.createDataFrame([(batch_id, dropped)], "batch long, dropped long").write.mode("overwrite").parquet(
-            f"{dropped_table}/batch_id={batch_id}"
+    lines = read_stream(spark, folder, LANDED_SCHEMA, files_per_batch).observe(
+        "arrivals", F.count(F.when(F.col("InvoiceDate").isNotNull(), 1)).alias("dated")
+    )
+    q = _start(hourly_revenue_with_watermark(lines, delay), table, checkpoint, "append", _hourly_out)
+    arrivals = f"{table.rstrip('/')}-arrivals"
+    for p in run_collecting_progress(q):
+        metrics = p.observedMetrics.get("arrivals")
+        dated = metrics["dated"] if metrics is not None else 0
+        spark.createDataFrame([(p.batchId, dated)], "batch long, dated long").write.mode("overwrite").parquet(
+            f"{arrivals}/batch_id={p.batchId}"
         )
     closed = read_appended(spark, table)
-    if counts or _exists(spark, dropped_table):
-        total = read_appended(spark, dropped_table).agg(F.sum("dropped").alias("lines"))
-    else:
-        total = spark.range(1).select(F.lit(0).cast("bigint").alias("lines"))
-    marker = total.select(
+    arrived = read_appended(spark, arrivals).agg(F.coalesce(F.sum("dated"), F.lit(0)).alias("n"))
+    open_hours = spark.read.format("statestore").load(checkpoint).agg(
+        F.coalesce(F.sum("value.count"), F.lit(0)).alias("n")
+    )
+    closed_lines = closed.agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("n"))
+    dropped = arrived.select(
+        (F.col("n") - closed_lines.scalar() - open_hours.scalar()).cast("bigint").alias("lines")
+    )
+    marker = dropped.select(
         F.lit(None).cast("timestamp_ntz").alias("window_start"),
         F.lit(None).cast("timestamp_ntz").alias("window_end"),
         F.lit(None).cast("double").alias("revenue"),
-        F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
+        "lines",
     )
     return closed.unionByName(marker)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 # First purchase per customer --------------------------------------------------------
 
 def first_purchases(lines: DataFrame) -> DataFrame:

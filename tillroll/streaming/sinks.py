@@ -40,3 +40,23 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     if exc is not None:
         raise RuntimeError(f"streaming query failed: {exc}")
     return query
+
+
+def run_collecting_progress(query: StreamingQuery, poll_seconds: float = 0.5) -> list:
+    """Run an ``availableNow`` query to its end and return the progress of every batch.
+
+    Spark keeps only the most recent progress reports, so they are read
+    while the query runs and merged by batch id.
+    """
+    seen = {}
+    while True:
+        for p in query.recentProgress:
+            seen[p.batchId] = p
+        if query.awaitTermination(poll_seconds):
+            break
+    for p in query.recentProgress:
+        seen[p.batchId] = p
+    exc = query.exception()
+    if exc is not None:
+        raise RuntimeError(f"streaming query failed: {exc}")
+    return [seen[b] for b in sorted(seen)]
