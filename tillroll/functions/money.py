@@ -47,4 +47,3 @@ def ratio(numerator: Column, denominator: Column, scale: int = 3) -> Column:
 def money_total(amount: Column) -> Column:
     """Exact sum of amounts rounded to 3 decimals, kept as a decimal."""
     return F.round(F.sum(amount), 3)
-

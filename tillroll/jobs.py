@@ -55,7 +55,6 @@ def report_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return reports.report_totals_reconciliation(read_lines(spark, data_dir))
 
 
-
 # Revenue over time, country and basket ---------------------------------------
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +93,6 @@ def invoice_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.invoice_value_deciles(read_lines(spark, data_dir))
 
 
-
 # Customers -------------------------------------------------------------------
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +131,6 @@ def cancellation_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cancellation_matching(read_lines(spark, data_dir))
 
 
-
 # Products --------------------------------------------------------------------
 
 def top_products_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +173,6 @@ def approx_daily_distinct_customers(spark: SparkSession, data_dir: str) -> DataF
     return products.approx_daily_distinct_customers(read_lines(spark, data_dir))
 
 
-
 # Data quality ----------------------------------------------------------------
 
 def exact_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
