@@ -4,7 +4,6 @@ import os
 import time
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from tillroll.plans import reports
