@@ -116,3 +116,11 @@ def test_missing_tokens_can_be_kept(spark):
     dropped = workbooks.workbook_lines(df).first()
     assert (kept.StockCode, kept.Description, kept.Country) == ("NA", "N/A", "NA")
     assert (dropped.StockCode, dropped.Description, dropped.Country) == (None, None, None)
+
+
+def test_inventory_hash_is_sha256_of_content(spark, small_dir):
+    import hashlib
+
+    files = pq.read_table(os.path.join(small_dir, "workbooks.parquet")).to_pylist()
+    got = {r.path: r.content_hash for r in workbooks.workbook_file_inventory(spark.read.parquet(os.path.join(small_dir, "workbooks.parquet"))).collect()}
+    assert got == {f["path"]: hashlib.sha256(f["content"]).hexdigest() for f in files}

@@ -11,6 +11,7 @@ Input is any DataFrame of files with ``path`` and ``content`` columns: the
 ``binaryFile`` source over a landing folder, or a table of stored extracts.
 """
 
+import hashlib
 import io
 import zipfile
 import xml.etree.ElementTree as ET
@@ -258,6 +259,7 @@ _INVENTORY_SCHEMA = T.StructType(
         T.StructField("header", T.ArrayType(T.StringType()), True),
         T.StructField("data_rows", T.LongType(), False),
         T.StructField("date1904", T.BooleanType(), False),
+        T.StructField("content_hash", T.StringType(), False),
     ]
 )
 
@@ -274,13 +276,11 @@ def _inventory(batches):
                 else:
                     rows += 1
             out.append({"path": path, "sheets": book.sheet_count, "header": header or [], "data_rows": rows,
-                        "date1904": book.date1904})
+                        "date1904": book.date1904, "content_hash": hashlib.sha256(content).hexdigest()})
         yield pd.DataFrame(out, columns=[f.name for f in _INVENTORY_SCHEMA.fields])
 
 
 def workbook_file_inventory(files: DataFrame) -> DataFrame:
-    """Per file: sheet count, first-sheet header as written, data rows, date system, SHA-256."""
-    src = spread_files(files.select("path", "content"))
-    info = src.mapInPandas(_inventory, _INVENTORY_SCHEMA)
-    hashes = files.select("path", F.sha2(F.col("content"), 256).alias("content_hash"))
-    return info.join(hashes, "path").select("path", "sheets", "header", "data_rows", "date1904", "content_hash")
+    """Per file: sheet count, first-sheet header as written, data rows, date system and
+    the SHA-256 of the content (lower-case hex), all in one pass over each file."""
+    return spread_files(files.select("path", "content")).mapInPandas(_inventory, _INVENTORY_SCHEMA)
