@@ -108,3 +108,21 @@ def test_block_counter_walks_large_baskets_in_tiles(monkeypatch):
         for a, c in itertools.combinations(sorted(items), 2):
             expected[(a, c)] += 1
     assert dict(zip(zip(got.item_a, got.item_b), got.baskets)) == dict(expected)
+
+
+def test_block_counter_sparse_path(monkeypatch):
+    import pandas as pd
+
+    import tillroll.operators.pairs as pairs
+
+    monkeypatch.setattr(pairs, "_DENSE_PAIRS", 10)
+    rows = [(f"B{b}", f"I{(b * 5 + k) % 17:02d}") for b in range(60) for k in range(b % 6)]
+    got = pairs._count_block(pd.DataFrame(rows, columns=["basket", "item"]))
+    grouped = {}
+    for b, i in rows:
+        grouped.setdefault(b, set()).add(i)
+    expected = Counter()
+    for items in grouped.values():
+        for a, c in itertools.combinations(sorted(items), 2):
+            expected[(a, c)] += 1
+    assert dict(zip(zip(got.item_a, got.item_b), got.baskets)) == dict(expected)

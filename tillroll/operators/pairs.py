@@ -25,6 +25,9 @@ _PAIR_SCHEMA = T.StructType(
 
 # Pairs held in memory before they are merged into counts.
 _MERGE_AT = 4_000_000
+# Up to this many item pairs per block, counts go to a dense table (bincount)
+# instead of being sorted (4,000 items: a 128 MB table of int64 counts).
+_DENSE_PAIRS = 16_000_000
 
 
 def _merge(keys, counts, pending):
@@ -44,16 +47,21 @@ def _count_block(pdf: pd.DataFrame) -> pd.DataFrame:
     sizes = np.bincount(baskets)
     starts = np.r_[0, np.cumsum(sizes)[:-1]]
     keys, counts, pending, held = np.empty(0, np.int64), np.empty(0, np.int64), [], 0
-    # Baskets of equal size are handled together: their items form a matrix
-    # whose column pairs (i < j) are the pairs of every basket at once.
+    dense = np.zeros(int(p * p), np.int64) if p * p <= _DENSE_PAIRS else None
+
     def add(codes):
         nonlocal keys, counts, pending, held
+        if dense is not None:
+            dense[:] += np.bincount(codes, minlength=dense.size)
+            return
         pending.append(codes)
         held += codes.size
         if held >= _MERGE_AT:
             keys, counts = _merge(keys, counts, pending)
             pending, held = [], 0
 
+    # Baskets of equal size are handled together: their items form a matrix
+    # whose column pairs (i < j) are the pairs of every basket at once.
     for m in np.unique(sizes[sizes >= 2]):
         rows = starts[sizes == m]
         if m * (m - 1) // 2 > _MERGE_AT:
@@ -73,7 +81,10 @@ def _count_block(pdf: pd.DataFrame) -> pd.DataFrame:
         for r in range(0, len(rows), step):
             block = mat[r:r + step]
             add((block[:, i] * p + block[:, j]).ravel())
-    if pending:
+    if dense is not None:
+        keys = np.flatnonzero(dense).astype(np.int64)
+        counts = dense[keys]
+    elif pending:
         keys, counts = _merge(keys, counts, pending)
     return pd.DataFrame({"item_a": labels[keys // p], "item_b": labels[keys % p], "baskets": counts})
 
@@ -86,13 +97,16 @@ def pair_counts(entries: DataFrame, basket: str, item: str, min_baskets: int = 1
     Items in fewer than ``min_baskets`` baskets cannot be in such a pair
     and are dropped before counting.
     """
-    distinct = entries.select(F.col(basket).alias("basket"), F.col(item).alias("item")).where(
+    known = entries.select(F.col(basket).alias("basket"), F.col(item).alias("item")).where(
         F.col("basket").isNotNull() & F.col("item").isNotNull()
-    ).distinct()
+    )
+    # Blocks are sized from the row count before de-duplication: a scan
+    # without a shuffle, and an upper bound of the distinct entries.
+    n = known.count()
+    distinct = known.distinct()
     if min_baskets > 1:
         frequent = distinct.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
         distinct = distinct.join(frequent, "item", "left_semi")
-    n = distinct.count()
     blocks = max(1, -(-n // block_entries), min(distinct.sparkSession.sparkContext.defaultParallelism, -(-n // 10_000)))
     blocked = distinct.withColumn("_block", F.pmod(F.xxhash64("basket"), F.lit(blocks)))
     partial = blocked.groupBy("_block").applyInPandas(lambda pdf: _count_block(pdf), _PAIR_SCHEMA)
