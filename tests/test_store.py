@@ -195,3 +195,23 @@ def test_command_line_publish_and_run(spark, small_dir, workdir, capsys):
     assert len(printed) == 7 and printed[0].startswith("raw_load\tlines\t")
     assert main(["run", "monthly_revenue", small_dir, os.path.join(workdir, "cli-out")]) == 0
     assert spark.read.parquet(os.path.join(workdir, "cli-out")).count() > 0
+
+
+def test_landing_jobs_write_their_tables(spark, small_dir, workdir):
+    from tillroll.plans import landing
+    from tillroll.sources import documents as docs_mod
+    from tillroll.sources import workbooks
+    from tillroll.sources.tables import read_table
+
+    target = store.CollectionStore(root=os.path.join(workdir, "land"))
+    lines = read_lines(spark, small_dir)
+    got = landing.land_distinct_lines(lines, target)
+    assert bag(got) == bag(lines.distinct())
+    files = read_table(spark, small_dir, "workbooks")
+    assert bag(landing.land_workbooks(files, target)) == bag(workbooks.workbook_lines(files))
+    docs = read_table(spark, small_dir, "line_documents")
+    quarantine = landing.land_documents(docs, target)
+    assert bag(quarantine) == bag(docs_mod.document_quarantine(docs))
+    accepted = store.read_collection(spark, target, "document_lines")
+    assert bag(accepted) == bag(docs_mod.accepted_lines(docs))
+    assert os.path.isdir(target.path("landed_lines")) and os.path.isdir(target.path("quarantine"))

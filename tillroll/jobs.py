@@ -7,7 +7,7 @@ DataFrame functions in ``tillroll.plans`` and friends.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import baskets, customers, models, products, publish, quality, reports, sales
+from tillroll.plans import baskets, customers, landing, models, products, publish, quality, reports, sales
 from tillroll.schema import LANDED_SCHEMA
 from tillroll.session import scratch_path
 from tillroll.sources import documents, store, workbooks
@@ -179,8 +179,9 @@ def exact_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.exact_duplicate_lines(read_lines(spark, data_dir))
 
 
-def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.distinct_lines(read_lines(spark, data_dir))
+def distinct_lines(spark: SparkSession, data_dir: str, store_root: str = None) -> DataFrame:
+    """Write the de-duplicated lines table and return it."""
+    return landing.land_distinct_lines(read_lines(spark, data_dir), _store(spark, store_root))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,8 +234,9 @@ def document_collection_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.document_collection_scan(read_table(spark, data_dir, "line_documents"))
 
 
-def document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.document_quarantine(read_table(spark, data_dir, "line_documents"))
+def document_quarantine(spark: SparkSession, data_dir: str, store_root: str = None) -> DataFrame:
+    """Write accepted documents as typed lines and rejected ones to quarantine; return the quarantine."""
+    return landing.land_documents(read_table(spark, data_dir, "line_documents"), _store(spark, store_root))
 
 
 def document_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,8 +245,9 @@ def document_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Spreadsheet extracts --------------------------------------------------------
 
-def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return workbooks.workbook_lines(read_table(spark, data_dir, "workbooks"))
+def workbook_ingest(spark: SparkSession, data_dir: str, store_root: str = None) -> DataFrame:
+    """Decode every extract and write the landed lines table; return it."""
+    return landing.land_workbooks(read_table(spark, data_dir, "workbooks"), _store(spark, store_root))
 
 
 def workbook_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
