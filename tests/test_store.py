@@ -215,3 +215,15 @@ def test_landing_jobs_write_their_tables(spark, small_dir, workdir):
     accepted = store.read_collection(spark, target, "document_lines")
     assert bag(accepted) == bag(docs_mod.accepted_lines(docs))
     assert os.path.isdir(target.path("landed_lines")) and os.path.isdir(target.path("quarantine"))
+
+
+def test_json_collection_infers_widened_types(spark, workdir):
+    # Two documents made up for the test: a number and a code in one field.
+    folder = os.path.join(workdir, "docs", "shop", "mixed")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.json"), "w") as f:
+        f.write('{"k": 1, "p": 1}\n{"k": "C1", "p": 1.5}\n')
+    target = store.CollectionStore(root=os.path.join(workdir, "docs"), format="json")
+    df = store.read_collection(spark, target, "mixed")
+    assert dict(df.dtypes) == {"k": "string", "p": "double"}
+    assert sorted(tuple(r) for r in df.collect()) == [("1", 1.0), ("C1", 1.5)]
