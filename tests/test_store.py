@@ -185,6 +185,11 @@ def test_publish_workbooks_equals_reports_of_the_extracts(spark, small_dir, work
         assert out[name] == REPORTS[name](lines).count()
     docs = os.listdir(os.path.join(workdir, "s", "shop", "lines"))
     assert any(f.endswith(".json") for f in docs)
+    json_store = store.CollectionStore(root=os.path.join(workdir, "s"), format="json")
+    for name in ("invoice_price_ratio", "product_units_ranking"):
+        direct = REPORTS[name](lines)
+        stored = store.read_collection(spark, json_store, REPORT_COLLECTIONS[name], schema=direct.schema)
+        assert bag(stored) == bag(direct)
 
 
 def test_command_line_publish_and_run(spark, small_dir, workdir, capsys):

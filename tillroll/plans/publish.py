@@ -73,18 +73,18 @@ def load_and_publish(
     derive = DERIVED_REPORTS if reports is REPORTS else {}
     order = [n for n in reports if n not in derive] + [n for n in reports if n in derive]
     written = [("raw_load", RAW_COLLECTION, loaded)]
-    published = set()
+    published = {}
     failures = {}
     for name in order:
         build, collection = reports[name], collections[name]
         try:
             if name in derive and derive[name][0] in published:
                 source, from_report = derive[name]
-                report = from_report(read_collection(spark, store, collections[source]))
+                report = from_report(read_collection(spark, store, collections[source], schema=published[source]))
             else:
                 report = build(stored)
             write_collection(report, store, collection, "overwrite")
-            published.add(name)
+            published[name] = report.schema
             rows = read_collection(spark, store, collection).count()
             written.append((name, collection, rows))
         except Exception as exc:  # keep publishing the other reports
