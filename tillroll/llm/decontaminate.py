@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.tables import broadcast_if_small, land
 from tillroll.llm.words import terms, text_bytes
 
-#: The same terms as ``words.terms``, to find their places in an original text.
-_TERM = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
+#: The same terms as ``words.terms``, to find their places in an original text with its capitals.
+_TERM = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 
 _FOUND = pa.list_(pa.struct([("item", pa.string()), ("first_word", pa.int32()), ("last_word", pa.int32())]))
 _automata: dict[str, ahocorasick.Automaton] = {}
