@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import broadcast_if_small, land
-from tillroll.llm.words import blank_words, text_bytes
+from tillroll.llm.words import blank_words, slices, text_bytes
 
 SHINGLE = 5
 ROWS, COORDINATES, MATCHES = 3, 48, 6
@@ -83,8 +83,7 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for part in slices(batch, 1000):
                 sizes, keys, places, sketches = [], [], [], []
                 for i, text in zip(part.column(0), text_bytes(part.column(1))):
                     found = shingle_set(text)

@@ -15,8 +15,9 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from tillroll.llm.words import text_bytes
+from tillroll.llm.words import slices, text_bytes
 
 #: Words whose ids each Python worker remembers (about 200 bytes each).
 WORDS_KEPT = 1_000_000
@@ -25,32 +26,55 @@ WORDS_KEPT = 1_000_000
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins words across white space.
 
-    Such a tokenizer gives a text the ids of its words in turn, so each
-    word is encoded once and remembered.  Texts with "<|" may hold the
+    Such a tokenizer lower-cases, keeps runs of letters whole and gives a
+    text the ids of its words in turn, so each word is encoded once and
+    remembered.  Texts with "<|" may hold the
     tokenizer's special tokens and are encoded whole.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        # Small letters a-z need no normalizing, which takes longer than their encoding.
+        self.plain = Tokenizer.from_str(definition)
+        self.plain.normalizer, self.plain.pre_tokenizer = None, WhitespaceSplit()
         self.ids: dict[bytes, bytes] = {}
+        suffix = self.tokenizer.model.end_of_word_suffix
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        got = self.tokenizer.encode_batch_fast([x.decode() for x in texts], add_special_tokens=False)
+    def _encode(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
+        got = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in got]
 
-    def encode(self, text: bytes) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
-        if b"<|" in text:
-            return self._encode([text])[0]
-        words = text.lower().split()
-        try:
-            return b"".join(map(self.ids.__getitem__, words))
-        except KeyError:
-            if len(self.ids) > WORDS_KEPT:
-                self.ids.clear()
-            new = [x for x in dict.fromkeys(words) if x not in self.ids]
-            self.ids.update(zip(new, self._encode(new)))
-            return b"".join(map(self.ids.__getitem__, words))
+    def _encode_letters(self, words: list[str], tokenizer: Tokenizer) -> list[bytes]:
+        """Ids of words of letters only, encoded as one text: each ends with an end-of-word token."""
+        ids = np.frombuffer(self._encode([" ".join(words)], tokenizer)[0], dtype="<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode(words)
+        return [ids[i:j].tobytes() for i, j in zip([0, *ends], ends)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember new words; full stops and commas after letters are tokens of their own."""
+        split = [(word, core, text[len(core) :]) for word in words if (core := (text := word.decode()).rstrip(".,")).isalpha()]
+        cores = [x for x in dict.fromkeys(core for _, core, _ in split) if x.encode() not in self.ids]
+        for tokenizer, some in ((self.plain, [x for x in cores if x.isascii()]), (self.tokenizer, [x for x in cores if not x.isascii()])):
+            self.ids.update(zip([x.encode() for x in some], self._encode_letters(some, tokenizer)))
+        rest = [x for x in {*words, *(tail.encode() for _, _, tail in split if tail)} - {word for word, _, _ in split} if x not in self.ids]
+        self.ids.update(zip(rest, self._encode([x.decode() for x in rest])))
+        self.ids.update((word, self.ids[core.encode()] + self.ids[tail.encode()]) for word, core, tail in split if tail)
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        if len(self.ids) > WORDS_KEPT:
+            self.ids.clear()
+        split = [None if b"<|" in text else text.lower().split() for text in texts]
+        self._learn([x for x in {x for words in split if words for x in words} if x not in self.ids])
+        return [
+            self._encode([text.decode()])[0] if words is None else b"".join(map(self.ids.__getitem__, words))
+            for text, words in zip(texts, split)
+        ]
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -90,8 +114,8 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, start, end = _encoder(definition), TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            ids = [encoder.encode(text) + end for text in text_bytes(batch.column(1))]
+        for batch in (part for whole in batches for part in slices(whole, 500)):
+            ids = [x + end for x in encoder.encode(list(text_bytes(batch.column(1))))]
             counts = np.array([len(x) // 4 for x in ids], dtype=np.int64)
             ends = np.cumsum(counts)
             offsets = pa.array(np.concatenate([[0], ends]), pa.int32())

@@ -37,3 +37,9 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     """UTF-8 bytes of each text, empty for null, one text at a time."""
     for value in column.cast(pa.large_binary()):
         yield value.as_py() or b""
+
+
+def slices(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces of at most ``rows`` rows, which bound what a task holds at once."""
+    for start in range(0, batch.num_rows, rows):
+        yield batch.slice(start, rows)
