@@ -112,13 +112,14 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _postings(classes: DataFrame) -> DataFrame:
-    """(place, id, weight): classes under each coordinate value that they share with others.
+    """(place, coordinate, id, weight, listed): classes under each coordinate value that they share with others.
 
     Two sets that agree in ``MATCHES`` coordinates also do so without the
     ``MATCHES - 1`` most frequent values of each, which are left out: the
-    longest lists fall away.  ``weight`` adds up the lengths of a class's lists.
+    longest lists fall away.  ``weight`` adds up the lengths of a class's lists,
+    ``listed`` has a bit for each coordinate under which the class is posted.
     """
-    entries = classes.select("id", F.explode("places").alias("place"))
+    entries = classes.select("id", F.posexplode("places").alias("coordinate", "place"))
     shared = entries.groupBy(F.col("place").alias("of_place")).count().where("count > 1")
     of_class = Window.partitionBy("id")
     return (
@@ -126,7 +127,8 @@ def _postings(classes: DataFrame) -> DataFrame:
         .withColumn("from_longest", F.row_number().over(of_class.orderBy(F.desc("count"), F.desc("place"))))
         .withColumn("weight", F.sum("count").over(of_class))
         .where(F.col("from_longest") >= MATCHES)
-        .select("place", "id", "weight")
+        .withColumn("listed", F.bit_or(F.expr("shiftleft(1L, coordinate)")).over(of_class))
+        .select("place", "coordinate", "id", "weight", "listed")
     )
 
 
@@ -185,7 +187,8 @@ def _all_pairs(postings: DataFrame, classes: DataFrame, block: int = 2000) -> Da
     """Pairs of classes from different components whose sketches agree, from all lists.
 
     Lists are cut into blocks of about ``block`` classes, and tasks compare
-    blocks two by two.
+    blocks two by two.  A pair that shares several lists comes from the
+    first of them alone.
     """
     id_type = postings.schema["id"].dataType.simpleString()
     sizes = postings.groupBy(F.col("place").alias("of_place")).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
@@ -194,24 +197,27 @@ def _all_pairs(postings: DataFrame, classes: DataFrame, block: int = 2000) -> Da
         postings.join(sizes, F.col("place") == F.col("of_place"))
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("place", "id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .select("place", "coordinate", "listed", "id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
         .join(classes.select(F.col("id").alias("class_id"), "sketch"), F.col("id") == F.col("class_id"))
         .withColumn("part", F.pmod(F.xxhash64("place"), F.lit(512)))
-        .select("part", "i", "j", "place", "id", "component", "sketch")
+        .select("part", "i", "j", "place", "coordinate", "listed", "id", "component", "sketch")
     )
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("place", kind="stable")
         ids, groups = rows["id"].to_numpy(), rows["component"].to_numpy()
         sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
-        places = rows["place"].to_numpy()
+        places, coordinates = rows["place"].to_numpy(), rows["coordinate"].to_numpy()
+        listed = (rows["listed"].to_numpy()[:, None] >> np.arange(COORDINATES)) & 1 == 1
         found = set()
         cuts = [0, *(np.flatnonzero(places[1:] != places[:-1]) + 1), len(rows)]
         for start, end in zip(cuts, cuts[1:]):
             for k in range(start, end - 1):
                 agree = (sketches[k + 1 : end] == sketches[k]).sum(axis=1) >= SKETCH_MATCHES
-                for x in np.flatnonzero(agree & (groups[k + 1 : end] != groups[k])):
-                    found.add((min(ids[k], ids[k + 1 + x]), max(ids[k], ids[k + 1 + x])))
+                near = k + 1 + np.flatnonzero(agree & (groups[k + 1 : end] != groups[k]))
+                same = (sketches[near] == sketches[k]).reshape(-1, COORDINATES, ROWS).all(axis=2) & listed[near] & listed[k]
+                for x in near[same.argmax(axis=1) == coordinates[k]]:
+                    found.add((min(ids[k], ids[x]), max(ids[k], ids[x])))
         return pd.DataFrame(list(found), columns=["a", "b"])
 
     return rows.groupBy("part", "i", "j").applyInPandas(compare, f"a {id_type}, b {id_type}").distinct()
@@ -249,10 +255,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             lists = postings.withColumn("component", F.col("id"))
         else:
             labelled = postings.join(found.withColumnRenamed("id", "of_id"), F.col("id") == F.col("of_id"), "left").select(
-                "place", "id", "weight", F.coalesce("component", "id").alias("component")
+                "place", "coordinate", "listed", "id", "weight", F.coalesce("component", "id").alias("component")
             )
             open_lists = labelled.groupBy(F.col("place").alias("open_place")).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-            lists = labelled.join(open_lists, F.col("place") == F.col("open_place")).select("place", "id", "weight", "component")
+            lists = labelled.join(open_lists, F.col("place") == F.col("open_place")).drop("open_place", "low", "high")
         confirmed = land(_confirmed(land(choose(lists), "pairs"), texts), "confirmed")
         if not confirmed.isEmpty():
             links = confirmed if links is None else links.union(confirmed)

@@ -57,20 +57,29 @@ class WordEncoder:
 
     def _learn(self, words: list[bytes]) -> None:
         """Remember new words; full stops and commas after letters are tokens of their own."""
-        split = [(word, core, text[len(core) :]) for word in words if (core := (text := word.decode()).rstrip(".,")).isalpha()]
-        cores = [x for x in dict.fromkeys(core for _, core, _ in split) if x.encode() not in self.ids]
+        cores, ended, rest = set(), [], set()
+        for word in words:
+            core = word.rstrip(b".,")
+            if core.isalpha() if core.isascii() else core.decode().isalpha():
+                cores.add(core)
+                if len(core) < len(word):
+                    ended.append((word, core, word[len(core) :]))
+                    rest.add(ended[-1][2])
+            else:
+                rest.add(word)
+        cores = [x for x in cores if x not in self.ids]
         for tokenizer, some in ((self.plain, [x for x in cores if x.isascii()]), (self.tokenizer, [x for x in cores if not x.isascii()])):
-            self.ids.update(zip([x.encode() for x in some], self._encode_letters(some, tokenizer)))
-        rest = [x for x in {*words, *(tail.encode() for _, _, tail in split if tail)} - {word for word, _, _ in split} if x not in self.ids]
+            self.ids.update(zip(some, self._encode_letters([x.decode() for x in some], tokenizer)))
+        rest = [x for x in rest if x not in self.ids]
         self.ids.update(zip(rest, self._encode([x.decode() for x in rest])))
-        self.ids.update((word, self.ids[core.encode()] + self.ids[tail.encode()]) for word, core, tail in split if tail)
+        self.ids.update((word, self.ids[core] + self.ids[end]) for word, core, end in ended)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if len(self.ids) > WORDS_KEPT:
             self.ids.clear()
         split = [None if b"<|" in text else text.lower().split() for text in texts]
-        self._learn([x for x in {x for words in split if words for x in words} if x not in self.ids])
+        self._learn([x for x in set().union(*filter(None, split)) if x not in self.ids])
         return [
             self._encode([text.decode()])[0] if words is None else b"".join(map(self.ids.__getitem__, words))
             for text, words in zip(texts, split)
