@@ -11,10 +11,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontaminate, line_dedup, line_frequency, near_duplicates, source_mix, token_files
+from tillroll.llm import (
+    decontaminate,
+    license_scan,
+    line_dedup,
+    line_frequency,
+    near_duplicates,
+    personal_data,
+    quality_classifier,
+    source_mix,
+    token_files,
+)
 from tillroll.session import scratch_path
 
 
@@ -46,6 +56,24 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document, and the licenses they name."""
+    found = license_scan.scan_licenses(_table(spark, data_dir, "documents"))
+    named = F.transform("phrases", lambda x: x["label"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(F.transform("phrases", lambda x: x["first_word"])).cast("long").alias("first_word"),
+        F.array_max(F.transform("phrases", lambda x: x["first_word"])).cast("long").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(named)), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0)
+        .otherwise(F.coalesce(F.array_max(F.transform("blocks", lambda x: x["containment"])), F.lit(0.0)))
+        .alias("score"),
+    )
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document and whether it is the one kept."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
@@ -57,6 +85,28 @@ def source_mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is good, learned from the labelled ones."""
+    scored = quality_classifier.score_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+    kinds = F.array(*[F.lit(kind) for kind in personal_data.KINDS])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(kinds, x["kind"]), x["start"], x["end"])), ",")
+
+    def count(k: int) -> Column:
+        return F.size(F.filter("spans", lambda x: x["kind"] == k)).cast("long")
+
+    counts = [count(k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)]
+    every = F.sort_array(F.concat("spans", "discovered"))
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("spans")), 256).alias("base_sha256"), listed(every).alias("spans"))
+
+
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document and whether the rules keep it."""
     judged = line_frequency.judge_documents(_table(spark, data_dir, "documents"))
