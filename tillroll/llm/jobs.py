@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import (
     decontaminate,
+    language_model,
     license_scan,
     line_dedup,
     line_frequency,
@@ -56,6 +57,14 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model learned from four fifths of them."""
+    held_out = quality_classifier.held_out("doc_id", fold=1)
+    scored = language_model.score_texts(_table(spark, data_dir, "documents"), ~held_out)
+    measures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
+    return scored.select("doc_id", held_out.alias("held_out"), *measures)
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices in every document, and the licenses they name."""
     found = license_scan.scan_licenses(_table(spark, data_dir, "documents"))
