@@ -181,10 +181,10 @@ def _token_predictions(chunk_row: dict, answers: list[tuple[int, bytes]], total:
     for places, totals in corpus_counts(chunk, answers):
         count = totals[places]
         # A text that is learned from must not predict itself.
-        own_key = text[learned] * len(totals) + places[learned]
-        _, back, times = np.unique(own_key, return_inverse=True, return_counts=True)
-        other = count.copy()
-        other[learned] -= times[back]
+        other = np.where(learned & (count == 1), 0, count)
+        own = np.flatnonzero(learned & (count > 1))
+        _, back, times = np.unique(text[own] * len(totals) + places[own], return_inverse=True, return_counts=True)
+        other[own] -= times[back]
         counts.append(count)
         others.append(other)
     base = (counts[0] + 0.5) / (total + 0.5 * (distinct + 1))

@@ -24,18 +24,19 @@ from tillroll.llm.words import blank_words, text_bytes
 _PHRASE_BITS = np.uint64(48)
 _WORDS_KEPT = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-END = np.uint64(xxhash.xxh3_64_intdigest(b""))
 
 
 class _Hashes(dict):
-    """Hash of each word, remembered after its first use."""
+    """Hash of each word as eight bytes, remembered after its first use."""
 
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+    def __missing__(self, word: bytes) -> bytes:
+        value = self[word] = xxhash.xxh3_64_digest(word)
         return value
 
 
 _hashes = _Hashes()
+_END = xxhash.xxh3_64_digest(b"")
+END = np.frombuffer(_END, np.uint64)[0]
 
 
 class Chunk(NamedTuple):
@@ -56,13 +57,10 @@ def tokens(texts: list[bytes]) -> Chunk:
     """Hashes of all sequences in the texts; before its first word a text has only ends."""
     if len(_hashes) > _WORDS_KEPT:
         _hashes.clear()
-    found = []
-    for text in texts:
-        words = blank_words(text)
-        found += [np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words)), np.array([END])]
-    sizes = np.array([len(x) + 1 for x in found[::2]], dtype=np.int64)
+    found = [b"".join(map(_hashes.__getitem__, blank_words(text))) + _END for text in texts]
+    sizes = np.array([len(x) // 8 for x in found], dtype=np.int64)
     starts = np.cumsum(sizes) - sizes
-    word = np.concatenate(found)
+    word = np.frombuffer(b"".join(found), np.uint64)
     last = np.concatenate([[END], word[:-1]])
     second = np.concatenate([[END], last[:-1]])
     second[starts] = END
@@ -134,7 +132,7 @@ def count_sequences(chunks: DataFrame, ranges: int) -> DataFrame:
                 chunk, learned = unpacked(row)
                 parts, keys, counts = [], [], []
                 for order, hashes in enumerate(chunk.sequences):
-                    found = np.unique(hashes)
+                    found, _ = np.unique(hashes, return_counts=True)  # sorts, which is faster here than without counts
                     known, times = np.unique(hashes[learned], return_counts=True)
                     own = np.zeros(len(found), dtype=np.uint32)
                     own[np.searchsorted(found, known)] = times
