@@ -36,7 +36,7 @@ STRIDE = 8192
 
 def _level(counts: np.ndarray) -> np.ndarray:
     """0 for none, then one more for each four-fold count, up to 7."""
-    return np.where(counts > 0, np.minimum(1 + np.log2(np.maximum(counts, 1)) // 2, 7), 0).astype(np.int64)
+    return np.minimum((np.frexp(counts.astype(np.float32))[1] + 1) // 2, 7)
 
 
 def _odds(p: np.ndarray) -> np.ndarray:
@@ -177,7 +177,7 @@ def _token_predictions(chunk_row: dict, answers: list[tuple[int, bytes]], total:
     """Counts and scores of each text in a chunk, and its tokens' predictions as packed numbers."""
     chunk, learned = unpacked(chunk_row)
     text = np.repeat(np.arange(len(chunk.sizes)), chunk.sizes)
-    counts, others = [], []
+    others = []
     for places, totals in corpus_counts(chunk, answers):
         count = totals[places]
         # A text that is learned from must not predict itself.
@@ -185,9 +185,10 @@ def _token_predictions(chunk_row: dict, answers: list[tuple[int, bytes]], total:
         own = np.flatnonzero(learned & (count > 1))
         _, back, times = np.unique(text[own] * len(totals) + places[own], return_inverse=True, return_counts=True)
         other[own] -= times[back]
-        counts.append(count)
         others.append(other)
-    base = (counts[0] + 0.5) / (total + 0.5 * (distinct + 1))
+        if len(others) == 1:
+            log_base = np.log10((totals + 0.5) / (total + 0.5 * (distinct + 1)))[places]
+            known = count > 0
 
     def before(values: np.ndarray, first: np.ndarray | int) -> np.ndarray:
         out = np.concatenate([[0], values[:-1]])
@@ -198,7 +199,9 @@ def _token_predictions(chunk_row: dict, answers: list[tuple[int, bytes]], total:
     contexts = np.stack([before(others[1], 0), before(others[0], ends)])
     seen = np.stack([others[2], others[1]])
     good = (seen > 0) & (contexts > 0)
-    ratios = np.where(good, np.log2(np.maximum(seen, 1) / np.maximum(contexts, 1) / base), -100)
+    ratios = np.full(seen.shape, -100.0)
+    ratios[good] = np.log2(seen[good] / contexts[good])
+    ratios = np.where(good, ratios - log_base * np.log2(10), ratios)
     packed = np.stack([*ratios, _level(contexts[0]) * 8 + _level(contexts[1])]).astype(np.float16)
     ends = (chunk.starts + chunk.sizes).tolist()
     return {
@@ -206,8 +209,8 @@ def _token_predictions(chunk_row: dict, answers: list[tuple[int, bytes]], total:
         "learned": chunk_row["learned"],
         "n_bytes": chunk_row["sizes"],
         "n_tokens": chunk.sizes.tolist(),
-        "n_known": np.add.reduceat((counts[0] > 0).astype(np.int64), chunk.starts).tolist(),
-        "base_score": np.add.reduceat(np.log10(base), chunk.starts).tolist(),
+        "n_known": np.add.reduceat(known.astype(np.int64), chunk.starts).tolist(),
+        "base_score": np.add.reduceat(log_base, chunk.starts).tolist(),
         "tokens": [packed[:, a:b].tobytes() for a, b in zip(chunk.starts, ends)],
     }
 

@@ -79,7 +79,7 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(flat.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def packed_texts(docs: DataFrame, learned: Column, id_col: str, text_col: str, chunk_bytes: int = 16 << 20) -> DataFrame:
+def packed_texts(docs: DataFrame, learned: Column, id_col: str, text_col: str, chunk_bytes: int = 6 << 20) -> DataFrame:
     """(chunk, ids, learned, sizes, data): the texts in compressed chunks of about ``chunk_bytes``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
