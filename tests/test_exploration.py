@@ -1,8 +1,10 @@
 """Exploration views: the country pivot and the invoice sample."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
-from tillroll.plans import products, reports, sales
+from tillroll.plans import products, quality, reports, sales
 from tillroll.sources.tables import read_lines
 
 
@@ -15,8 +17,17 @@ def test_pivot_cells_equal_country_split(spark, small_dir):
             if c != "StockCode" and v is not None:
                 cells[(r.StockCode, c)] = v
     share = reports.product_country_share(lines).where(F.col("total_per_country").isNotNull()).collect()
-    want = {(r.StockCode, r.Country if r.Country is not None else "(none)"): r.total_per_country for r in share}
-    assert cells == want
+    canonical = {r.Country: r.canonical for r in quality.country_name_normalization(lines).collect()}
+    want = Counter()
+    for r in share:
+        want[(r.StockCode, canonical.get(r.Country, "(none)"))] += r.total_per_country
+    assert cells == dict(want)
+
+
+def test_pivot_can_be_stored(spark, data_root, workdir):
+    pivot = products.product_country_pivot(read_lines(spark, f"{data_root}/sf0.01"))
+    pivot.write.parquet(f"{workdir}/pivot")
+    assert len({c.lower() for c in pivot.columns}) == len(pivot.columns)
 
 
 def test_sample_keeps_whole_invoices_and_is_repeatable(spark, data_root):

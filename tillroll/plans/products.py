@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import MICROS_PER_DAY, micros_between, month_start
 from tillroll.functions.money import ratio
 from tillroll.operators.ranking import top_k_with_ties, top_k_with_ties_per_group
+from tillroll.plans.quality import country_name_normalization
 
 
 def product_units(lines: DataFrame) -> DataFrame:
@@ -138,17 +139,19 @@ def approx_daily_distinct_customers(lines: DataFrame, rsd: float = 0.01) -> Data
 
 
 def product_country_pivot(lines: DataFrame, null_country: str = "(none)") -> DataFrame:
-    """One row per product, one net-units column per country spelling (the spreadsheet view).
+    """One row per product, one net-units column per country (the spreadsheet view).
 
-    Countries are taken as written; lines without a country go to the
-    column ``null_country``.  The list of countries (a few hundred names at
-    most, one per spelling) is computed first so the pivot has fixed
-    columns; a product without lines in a country has null there.
+    Spellings that differ only in case or outer spaces share the column of
+    their most used one, since column names must differ by more than that;
+    lines without a country go to the column ``null_country``.  The list of
+    spellings (a few hundred at most) is computed first so the pivot has
+    fixed columns; a product without lines in a country has null there.
     """
-    country = F.coalesce(F.col("Country"), F.lit(null_country))
-    keyed = lines.select("StockCode", country.alias("_country"), "Quantity")
-    names = sorted(r[0] for r in keyed.select("_country").distinct().collect())
-    return keyed.groupBy("StockCode").pivot("_country", names).agg(F.sum("Quantity"))
+    spellings = country_name_normalization(lines).where(F.trim("Country") != "").select(F.col("Country").alias("_spelling"), F.col("canonical").alias("_country"))
+    names = sorted({r["_country"] for r in spellings.collect()} | {null_country})
+    units = lines.groupBy("StockCode", "Country").agg(F.sum("Quantity").alias("units"))
+    keyed = units.join(spellings, F.col("Country") == F.col("_spelling"), "left").withColumn("_country", F.coalesce("_country", F.lit(null_country)))
+    return keyed.groupBy("StockCode").pivot("_country", names).agg(F.sum("units"))
 
 
 def product_price_history(lines: DataFrame) -> DataFrame:
