@@ -14,8 +14,8 @@ candidates; their links are confirmed on the full sets.
 A posting list may be long, so its pairs are never all written out.  Each
 list first compares its classes with one leader, then with another; lists
 whose classes are connected by then are done.  Only between components that
-still share a list are all pairs compared, by their signatures, inside the
-tasks.
+still share a list are all pairs compared, by their signatures and then by
+their sets, inside the tasks.
 """
 
 from collections.abc import Iterator
@@ -183,24 +183,41 @@ def _with_leader(postings: DataFrame, rank: str) -> DataFrame:
     )
 
 
-def _all_pairs(postings: DataFrame, classes: DataFrame, block: int = 2000) -> DataFrame:
-    """Pairs of classes from different components whose sketches agree, from all lists.
+def _shingle_sets(texts: DataFrame) -> DataFrame:
+    """(set_id, shingles): the packed shingle set of each text."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 1000):
+                packed = [shingle_set(text).tobytes() for text in text_bytes(part.column(1))]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], ["set_id", "shingles"])
+
+    return texts.select("id", "text").mapInArrow(pack, f"set_id {texts.schema['id'].dataType.simpleString()}, shingles binary")
+
+
+def _all_pairs(postings: DataFrame, classes: DataFrame, texts: DataFrame, block: int = 2000) -> DataFrame:
+    """Links between classes from different components, from all lists.
 
     Lists are cut into blocks of about ``block`` classes, and tasks compare
-    blocks two by two.  A pair that shares several lists comes from the
-    first of them alone.
+    blocks two by two: sketches first, then the sets of those that agree.
+    A pair that shares several lists is compared in the first of them
+    alone, and a task leaves out links between components that its earlier
+    links connect.
     """
     id_type = postings.schema["id"].dataType.simpleString()
     sizes = postings.groupBy(F.col("place").alias("of_place")).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    open_ids = postings.select(F.col("id").alias("open_id")).distinct()
+    sets = _shingle_sets(texts.join(open_ids, F.col("id") == F.col("open_id"), "left_semi"))
     rows = (
         postings.join(sizes, F.col("place") == F.col("of_place"))
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("place", "coordinate", "listed", "id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
         .join(classes.select(F.col("id").alias("class_id"), "sketch"), F.col("id") == F.col("class_id"))
+        .join(sets, F.col("id") == F.col("set_id"))
         .withColumn("part", F.pmod(F.xxhash64("place"), F.lit(512)))
-        .select("part", "i", "j", "place", "coordinate", "listed", "id", "component", "sketch")
+        .select("part", "i", "j", "place", "coordinate", "listed", "id", "component", "sketch", "shingles")
     )
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -209,6 +226,14 @@ def _all_pairs(postings: DataFrame, classes: DataFrame, block: int = 2000) -> Da
         sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
         places, coordinates = rows["place"].to_numpy(), rows["coordinate"].to_numpy()
         listed = (rows["listed"].to_numpy()[:, None] >> np.arange(COORDINATES)) & 1 == 1
+        sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
+        joined: dict = {}
+
+        def component(of):
+            while of in joined:
+                of = joined[of]
+            return of
+
         found = set()
         cuts = [0, *(np.flatnonzero(places[1:] != places[:-1]) + 1), len(rows)]
         for start, end in zip(cuts, cuts[1:]):
@@ -217,7 +242,10 @@ def _all_pairs(postings: DataFrame, classes: DataFrame, block: int = 2000) -> Da
                 near = k + 1 + np.flatnonzero(agree & (groups[k + 1 : end] != groups[k]))
                 same = (sketches[near] == sketches[k]).reshape(-1, COORDINATES, ROWS).all(axis=2) & listed[near] & listed[k]
                 for x in near[same.argmax(axis=1) == coordinates[k]]:
-                    found.add((min(ids[k], ids[x]), max(ids[k], ids[x])))
+                    a, b = component(groups[k]), component(groups[x])
+                    if a != b and similar(sets[k], sets[x]):
+                        joined[max(a, b)] = min(a, b)
+                        found.add((min(ids[k], ids[x]), max(ids[k], ids[x])))
         return pd.DataFrame(list(found), columns=["a", "b"])
 
     return rows.groupBy("part", "i", "j").applyInPandas(compare, f"a {id_type}, b {id_type}").distinct()
@@ -249,7 +277,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     for choose in (
         lambda rows: _with_leader(rows, "weight"),
         lambda rows: _with_leader(rows, "xxhash64(id, place)"),
-        lambda rows: _all_pairs(rows, classes),
+        lambda rows: _all_pairs(rows, classes, texts),
     ):
         if found is None:
             lists = postings.withColumn("component", F.col("id"))
