@@ -61,6 +61,10 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_revenue(read_lines(spark, data_dir))
 
 
+def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.monthly_revenue_restatement(read_lines(spark, data_dir))
+
+
 def revenue_rollup_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.revenue_rollup_country_month(read_lines(spark, data_dir))
 

@@ -30,6 +30,23 @@ def monthly_revenue(lines: DataFrame) -> DataFrame:
     )
 
 
+def monthly_revenue_restatement(lines: DataFrame) -> DataFrame:
+    """Each month's revenue as it was known after every later month's landings.
+
+    One row per calendar month of sale and calendar month of landing.  The
+    running sum goes over these few rows of a month, not over its lines.
+    """
+    landed = (
+        _dated(lines)
+        .groupBy(month_start(F.col("InvoiceDate")).alias("month"), month_start(F.col("loaded_at")).alias("landed_month"))
+        .agg(F.count("*").alias("lines"), F.coalesce(F.sum(subtotal()), F.lit(0)).alias("landed"))
+    )
+    sofar = Window.partitionBy("month").orderBy("landed_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return landed.select(
+        "month", "landed_month", "lines", to_money(F.col("landed")).alias("landed_revenue"), to_money(F.sum("landed").over(sofar)).alias("known_revenue")
+    )
+
+
 def revenue_rollup_country_month(lines: DataFrame) -> DataFrame:
     """Revenue by (country, month), per country and in total, in one rollup.
 
