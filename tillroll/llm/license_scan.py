@@ -17,6 +17,7 @@ compared with each other, so nothing but word counts is shuffled.
 """
 
 import math
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -132,10 +133,15 @@ def best_labels(blocks: list[Block]) -> set[str]:
     Notices of related licenses have most words in common; the one that
     explains most of the text names it.
     """
+    ordered = sorted(blocks, key=lambda x: x.first_word)
+    starts = [x.first_word for x in ordered]
+    longest = max((x.last_word - x.first_word for x in blocks), default=0)
     best = set()
-    for x in blocks:
+    for x in ordered:
+        # Only these can overlap it, however many blocks a long text has.
+        near = ordered[bisect_left(starts, x.first_word - longest) : bisect_right(starts, x.last_word)]
         rank = (x.shared, x.containment)
-        if all((y.shared, y.containment) <= rank for y in blocks if y.first_word <= x.last_word and x.first_word <= y.last_word):
+        if all((y.shared, y.containment) <= rank for y in near if x.first_word <= y.last_word):
             best.add(x.label)
     return best
 
