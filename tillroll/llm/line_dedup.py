@@ -7,6 +7,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.tables import broadcast_if_small, land
 from tillroll.llm.words import SPACE, text_bytes
 
 
@@ -40,6 +41,8 @@ def repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, id_c
         .select("id", F.explode("keys").alias("key"))
     )
     shared = lines.groupBy("key").agg(F.count("*").alias("docs"), F.max("id").alias("keeper")).where(F.col("docs") >= min_docs)
+    # Sent to the tasks where it is small, so that the holders of a very common line never meet in one.
+    shared = broadcast_if_small(land(shared.select("key", "keeper"), "repeated-lines"))
     return (
         lines.join(shared, "key")
         .where(~F.col("id").eqNullSafe(F.col("keeper")))
