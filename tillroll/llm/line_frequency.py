@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import land
-from tillroll.llm.words import SPACE_PATTERN, column_words
+from tillroll.llm.words import SPACE, SPACE_PATTERN, column_words
 
 #: Words in a window whose repetition counts against a text.
 REPEAT_WINDOW = 5
@@ -87,9 +87,11 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 def _found_lines(text: Column) -> Column:
     """Lines with a word, as (hash of the trimmed lower-case form, words)."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: x.rlike(_WORD_IN_LINE))
-    form = lambda x: F.lower(F.regexp_replace(x, f"^{SPACE_PATTERN}|{SPACE_PATTERN}$", ""))
-    return F.transform(lines, lambda x: F.struct(F.xxhash64(form(x)).alias("line"), F.size(column_words(x)).alias("words")))
+    trimmed = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(SPACE.decode())))
+    return F.transform(
+        F.filter(trimmed, lambda x: x != ""),
+        lambda x: F.struct(F.xxhash64(F.lower(x)).alias("line"), F.size(F.split(x, SPACE_PATTERN)).alias("words")),
+    )
 
 
 def frequent_lines(docs: DataFrame, max_docs: int = 100, id_col: str = "doc_id", host_col: str = "source", text_col: str = "text") -> DataFrame:
@@ -102,7 +104,10 @@ def frequent_lines(docs: DataFrame, max_docs: int = 100, id_col: str = "doc_id",
     sign of boilerplate; documents are told apart by the least and by the
     greatest hash among their other lines.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), _found_lines(F.col(text_col)).alias("found"))
+    rows = land(
+        docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), _found_lines(F.col(text_col)).alias("found")),
+        "hashed-lines",
+    )
     common = land(
         rows.select("host", F.explode(F.array_distinct("found.line")).alias("line"))
         .groupBy("host", "line")
