@@ -132,6 +132,19 @@ def test_boilerplate_of_a_host_is_removed(spark):
     assert all(("Subscribe" in text) == (i == 51) for i, text in kept.items())
 
 
+def test_boilerplate_is_counted_in_different_documents(spark):
+    import random
+
+    rng = random.Random(6)
+    menu = [f"Menu entry number {k}" for k in range(6)]
+    found = ["\n".join([sentence(rng, 20), *menu]) for _ in range(12)]
+    copied = f"{sentence(rng, 20)}\n{sentence(rng, 20)}\n{menu[0]}"
+    found += [copied] * 40
+    docs = spark.createDataFrame([(i, text, "host") for i, text in enumerate(found)], "doc_id long, text string, source string")
+    kept = {r.doc_id: r.text for r in line_frequency.clean_documents(docs, max_docs=5).collect()}
+    assert kept == {i: "\n".join(x for x in text.split("\n") if x not in menu) for i, text in enumerate(found)}
+
+
 def test_source_mix_meets_its_targets(spark):
     import random
 

@@ -99,15 +99,12 @@ def frequent_lines(docs: DataFrame, max_docs: int = 100, id_col: str = "doc_id",
 
     ``line`` is a hash of the trimmed lower-case form, ``words`` the words of
     all its occurrences in the document.  A line is boilerplate if more than
-    ``max_docs`` documents of a host hold it and most of these differ
-    otherwise.  Copies of one document share all their lines, which is no
-    sign of boilerplate; documents are told apart by the least and by the
-    greatest hash among their other lines.
+    ``max_docs`` different documents of a host hold it.  Documents with the
+    same set of lines are copies, which is no sign of boilerplate, and count
+    once.
     """
-    rows = land(
-        docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), _found_lines(F.col(text_col)).alias("found")),
-        "hashed-lines",
-    )
+    found = docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), _found_lines(F.col(text_col)).alias("found"))
+    rows = land(found.withColumn("line_set", F.xxhash64(F.sort_array(F.array_distinct("found.line")))), "hashed-lines")
     common = land(
         rows.select("host", F.explode(F.array_distinct("found.line")).alias("line"))
         .groupBy("host", "line")
@@ -116,31 +113,21 @@ def frequent_lines(docs: DataFrame, max_docs: int = 100, id_col: str = "doc_id",
         .select(F.col("host").alias("of_host"), F.col("line").alias("of_line")),
         "common-lines",
     )
-    hashes, line = F.col("hashes"), F.col("of.line")
-    least, greatest = F.get(hashes, F.lit(0)), F.get(hashes, F.size(hashes) - 1)
+    of_line = F.col("host").eqNullSafe(F.col("of_host")) & (F.col("line") == F.col("of_line"))
     hits = land(
-        rows.withColumn("hashes", F.sort_array(F.array_distinct("found.line")))
-        .select("id", "host", "hashes", F.explode("found").alias("of"))
-        .select(
-            "id",
-            "host",
-            line.alias("line"),
-            F.col("of.words").alias("words"),
-            F.when(least != line, least).otherwise(F.get(hashes, F.lit(1))).alias("low"),
-            F.when(greatest != line, greatest).otherwise(F.get(hashes, F.size(hashes) - 2)).alias("high"),
-        )
-        .join(common, F.col("host").eqNullSafe(F.col("of_host")) & (F.col("line") == F.col("of_line")))
-        .groupBy("id", "host", "line")
-        .agg(F.sum("words").alias("words"), F.min("low").alias("low"), F.max("high").alias("high")),
+        rows.select("id", "host", "line_set", F.explode("found").alias("of"))
+        .select("id", "host", "line_set", F.col("of.line").alias("line"), F.col("of.words").alias("words"))
+        .join(common, of_line)
+        .groupBy("id", "host", "line", "line_set")
+        .agg(F.sum("words").alias("words")),
         "common-line-places",
     )
-    different = F.greatest(F.count_distinct("low"), F.count_distinct("high"))
     boilerplate = (
         hits.groupBy(F.col("host").alias("of_host"), F.col("line").alias("of_line"))
-        .agg(F.count("*").alias("docs"), different.alias("different"))
-        .where((F.col("different") > max_docs) & (2 * F.col("different") > F.col("docs")))
+        .agg(F.count_distinct("line_set").alias("different"))
+        .where(F.col("different") > max_docs)
     )
-    return hits.join(boilerplate, F.col("host").eqNullSafe(F.col("of_host")) & (F.col("line") == F.col("of_line"))).select("id", "host", "line", "words")
+    return hits.join(boilerplate, of_line).groupBy("id", "host", "line").agg(F.sum("words").alias("words"))
 
 
 def judge_documents(
