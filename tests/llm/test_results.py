@@ -197,6 +197,18 @@ def test_personal_data_found_by_context(spark):
     assert {found[r.doc_id][x.start : x.end] for r in rows for x in r.discovered} == {f"310555{1000 + i}" for i in range(0, 60, 3)}
 
 
+def test_personal_data_found_by_what_was_found_before(spark):
+    # Phone numbers made up for the test; no number after "mobile" has the usual form.
+    found = [f"note {i} phone: +1 (310) 555-{1000 + i} thanks" for i in range(40)]
+    found += [f"note {i} phone: 310555{2000 + i} thanks" for i in range(20)]
+    found += [f"other {i} mobile 310555{2000 + i} thanks" for i in range(20)]
+    found += [f"other {i} mobile 310555{3000 + i} thanks" for i in range(5)]
+    rows = personal_data.find_personal_data(documents(spark, found)).collect()
+    assert {r.doc_id: [found[r.doc_id][x.start : x.end] for x in r.discovered] for r in rows} == {
+        i: re.findall("310555[0-9]+", text) for i, text in enumerate(found)
+    }
+
+
 def test_license_blocks_against_all_blocks(spark):
     notice = license_scan.NOTICES[3][1].split()
     found = texts() + [f"so {' '.join(notice[: 7 + k])} here" for k in range(8)] + ["Under the MIT License; under the mit license", "CC-BY-NC"]

@@ -143,37 +143,33 @@ def good_patterns(docs: DataFrame, occurrences: DataFrame, text_col: str, rule:
     """(pattern, kind, confidence): patterns that an identifier of a kind follows nearly always.
 
     Patterns and the values that follow them form a graph.  Seeds have a
-    score of one for their kind.  In each pass a pattern's confidence is the
-    sum of the scores that follow it, divided by all its occurrences in the
-    corpus, and a candidate's score the chance that at least one of its good
-    patterns is right.
+    score of one for their kind.  Each pass lets in the patterns that enough
+    different scored values follow, those found in earlier passes included.
+    A pattern's confidence is the sum of the scores that follow it, divided
+    by all its occurrences in the corpus, and a candidate's score the chance
+    that at least one of its good patterns is right.
     """
-    seeded = (
-        occurrences.groupBy("pattern", "value")
-        .agg(F.max("kind").alias("kind"))
-        .where("kind is not null")
-        .groupBy("pattern")
-        .count()
-        .where(F.col("count") >= rule.min_values)
-    )
-    seeded = broadcast_if_small(land(seeded.select("pattern"), "seeded-patterns"))
-    edges = occurrences.join(seeded, "pattern").groupBy("pattern", "kind", "value").agg(F.count("*").alias("times"))
-    totals = _pattern_totals(docs, seeded, text_col)
-    filled = edges.groupBy(F.col("pattern").alias("of_pattern")).agg(F.sum("times").alias("filled"))
-    # Patterns that other words follow too often can never become good.
+    edges = land(occurrences.groupBy("pattern", "kind", "value").agg(F.count("*").alias("times")), "all-pattern-values")
+    # Other patterns can never become good, whatever is found: too few
+    # values follow them, or other words do so too often.
+    filled = edges.groupBy("pattern").agg(F.count_distinct("value").alias("values"), F.sum("times").alias("filled")).where(F.col("values") >= rule.min_values)
+    filled = broadcast_if_small(land(filled.select(F.col("pattern").alias("of_pattern"), "filled"), "possible-patterns"))
+    totals = _pattern_totals(docs, filled.select(F.col("of_pattern").alias("pattern")), text_col)
     totals = totals.join(filled, F.col("pattern") == F.col("of_pattern")).where(F.col("filled") >= rule.min_confidence * F.col("total"))
-    totals = land(totals.select(F.col("pattern").alias("of_pattern"), F.greatest("total", "filled").alias("total")), "pattern-totals")
+    totals = land(totals.select("of_pattern", F.greatest("total", "filled").alias("total")), "pattern-totals")
+    seeds = edges.where("kind is not null").select("value", F.col("kind").alias("of_kind"), F.lit(1.0).alias("score")).distinct()
     edges = land(edges.join(totals, F.col("pattern") == F.col("of_pattern")).select("pattern", "kind", "value", "times", "total"), "pattern-values")
+    seeds = land(seeds.join(edges.select("value").distinct(), "value", "left_semi"), "seed-scores")
 
-    scores = edges.where("kind is not null").select("value", F.col("kind").alias("of_kind"), F.lit(1.0).alias("score")).distinct()
-    good = None
+    scores, good = seeds, None
     for _ in range(rule.passes):
+        scored = land(edges.join(scores, "value").where(F.coalesce(F.col("kind") == F.col("of_kind"), F.lit(True))), "scored-values")
+        let_in = scored.groupBy(F.col("pattern").alias("let_in")).agg(F.count_distinct("value").alias("values")).where(F.col("values") >= rule.min_values)
         good = land(
-            edges.join(scores, "value")
-            .where(F.coalesce(F.col("kind") == F.col("of_kind"), F.lit(True)))
-            .groupBy("pattern", F.col("of_kind").alias("kind"))
+            scored.groupBy("pattern", F.col("of_kind").alias("kind"))
             .agg((F.sum(F.col("times") * F.col("score")) / F.first("total")).alias("confidence"))
-            .where(F.col("confidence") >= rule.min_confidence),
+            .where(F.col("confidence") >= rule.min_confidence)
+            .join(let_in, F.col("pattern") == F.col("let_in"), "left_semi"),
             "good-patterns",
         )
         chance = 1 - F.exp(F.sum(F.log1p(-F.least(F.col("confidence"), F.lit(0.999)))))
@@ -184,12 +180,7 @@ def good_patterns(docs: DataFrame, occurrences: DataFrame, text_col: str, rule:
             .groupBy("value", F.col("kind").alias("of_kind"))
             .agg(chance.alias("score"))
         )
-        scores = land(
-            edges.where("kind is not null").select("value", F.col("kind").alias("of_kind"), F.lit(1.0).alias("score")).union(shown)
-            .groupBy("value", "of_kind")
-            .agg(F.max("score").alias("score")),
-            "value-scores",
-        )
+        scores = land(seeds.union(shown).groupBy("value", "of_kind").agg(F.max("score").alias("score")), "value-scores")
     return good
 
 
