@@ -209,6 +209,17 @@ def test_personal_data_found_by_what_was_found_before(spark):
     }
 
 
+def test_personal_data_of_any_length_found_by_context(spark):
+    # Phone numbers and a user name made up for the test.
+    found = [f"note {i} phone: +1 (310) 555-{1000 + i} thanks" for i in range(40)]
+    values = ["310 555 1003", "(310) 555-1003", "310 - 555 - 1003", "maria82", "5551003"]
+    found += [f"note phone: {value}, thanks for 12 of 15 lamps" for value in values]
+    rows = personal_data.find_personal_data(documents(spark, found)).collect()
+    assert {r.doc_id: [found[r.doc_id][x.start : x.end] for x in r.discovered] for r in rows} == {
+        i: [values[i - 40]] if i >= 40 else [] for i in range(len(found))
+    }
+
+
 def test_license_blocks_against_all_blocks(spark):
     notice = license_scan.NOTICES[3][1].split()
     found = texts() + [f"so {' '.join(notice[: 7 + k])} here" for k in range(8)] + ["Under the MIT License; under the mit license", "CC-BY-NC"]

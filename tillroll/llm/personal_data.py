@@ -3,10 +3,11 @@
 Mail addresses, IP addresses, payment cards and phone numbers are found by
 their form.  They are then the seeds of a search for identifiers that have
 no such form: the words before them are patterns, which are scored by how
-surely an identifier follows them anywhere in the corpus.  Words with many
-digits that follow good patterns become identifiers themselves and help to
-score further patterns; after a few passes, what follows the best patterns
-is taken.
+surely an identifier follows them anywhere in the corpus.  Neighbouring
+words with digits that follow good patterns become identifiers themselves
+and help to score further patterns, unless they are so short that they
+recur by chance; after a few passes, what follows the best patterns is
+taken.
 
 Everything here is DataFrame expressions, without Python on the executors.
 """
@@ -32,14 +33,18 @@ FORMS = {
 }
 KINDS = list(FORMS)
 
-#: A word with at least five digits that has none of the forms.
-IDENTIFIER = (
-    r"(?<![^ \t-\r])(?=(?:[^0-9 \t-\r]*+[0-9]){5})(?![^@ \t-\r]*@)(?!\+)(?![0-9]++\.[0-9]++\.[0-9]++\.[0-9])"
-    r"[^ \t-\r]*[A-Za-z0-9]"
+# A word with a digit, up to its last letter or digit, that is no mail or IP address.
+_NUMBERED = (
+    r"(?=[^0-9 \t-\r]*+[0-9])(?![^@ \t-\r]*+@)(?![0-9]++\.[0-9]++\.[0-9]++\.[0-9])"
+    r"(?:[^A-Za-z0-9 \t-\r]*+[A-Za-z0-9]++)++"
 )
+#: Neighbouring words with digits, such as the groups of a number: what may be an identifier.
+IDENTIFIER = rf"(?<![^ \t-\r]){_NUMBERED}(?:\)?+[ \t]++(?:-[ \t]++)?+{_NUMBERED})*+"
+#: Letters and digits of a value that hardly stands in two places by chance.
+TELLING = 5
 
 #: What a text must have for a slower search to find anything in it.
-_HINTS = {FORMS["email"]: "@", IDENTIFIER: r"[0-9](?:[^0-9 \t-\r]*+[0-9]){4}"}
+_HINTS = {FORMS["email"]: "@", IDENTIFIER: "[0-9]"}
 
 _BYTE_NUMBER = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
@@ -86,7 +91,7 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def _extract(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, text_hash, spans, others): what has a form in each text, and other words with many digits.
+    """(id, text_hash, spans, others): what has a form in each text, and other words with digits.
 
     ``spans`` has ``start``, ``end``, ``kind`` (its place in ``KINDS``), ``value``
     and ``before``.
@@ -116,14 +121,15 @@ def _patterns(before: Column) -> Column:
 
 
 def _occurrences(extracted: DataFrame) -> DataFrame:
-    """(pattern, kind, value, id, text_hash, start, end): identifiers and candidates after each pattern; candidates have no kind."""
-    one = lambda x, kind: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.xxhash64(x["value"]).alias("value"), x["before"].alias("before"), kind.alias("kind"))
+    """(pattern, kind, value, telling, id, text_hash, start, end): identifiers and candidates after each pattern; candidates have no kind."""
+    telling = lambda x: F.length(F.regexp_replace(x["value"], "[^A-Za-z0-9]+", "")) >= TELLING
+    one = lambda x, kind: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.xxhash64(x["value"]).alias("value"), telling(x).alias("telling"), x["before"].alias("before"), kind.alias("kind"))
     both = F.concat(
         F.transform("spans", lambda x: one(x, x["kind"])),
-        F.transform("others", lambda x: one(x, F.lit(None).cast("int"))),
+        F.transform(F.filter("others", lambda x: ~F.array_contains(F.col("spans.start"), x["start"])), lambda x: one(x, F.lit(None).cast("int"))),
     )
     return extracted.select("id", "text_hash", F.explode(both).alias("x")).select(
-        F.explode(_patterns(F.col("x.before"))).alias("pattern"), "x.kind", "x.value", "id", "text_hash", "x.start", "x.end"
+        F.explode(_patterns(F.col("x.before"))).alias("pattern"), "x.kind", "x.value", "x.telling", "id", "text_hash", "x.start", "x.end"
     )
 
 
@@ -149,7 +155,7 @@ def good_patterns(docs: DataFrame, occurrences: DataFrame, text_col: str, rule:
     by all its occurrences in the corpus, and a candidate's score the chance
     that at least one of its good patterns is right.
     """
-    edges = land(occurrences.groupBy("pattern", "kind", "value").agg(F.count("*").alias("times")), "all-pattern-values")
+    edges = land(occurrences.groupBy("pattern", "kind", "value", "telling").agg(F.count("*").alias("times")), "all-pattern-values")
     # Other patterns can never become good, whatever is found: too few
     # values follow them, or other words do so too often.
     filled = edges.groupBy("pattern").agg(F.count_distinct("value").alias("values"), F.sum("times").alias("filled")).where(F.col("values") >= rule.min_values)
@@ -158,7 +164,7 @@ def good_patterns(docs: DataFrame, occurrences: DataFrame, text_col: str, rule:
     totals = totals.join(filled, F.col("pattern") == F.col("of_pattern")).where(F.col("filled") >= rule.min_confidence * F.col("total"))
     totals = land(totals.select("of_pattern", F.greatest("total", "filled").alias("total")), "pattern-totals")
     seeds = edges.where("kind is not null").select("value", F.col("kind").alias("of_kind"), F.lit(1.0).alias("score")).distinct()
-    edges = land(edges.join(totals, F.col("pattern") == F.col("of_pattern")).select("pattern", "kind", "value", "times", "total"), "pattern-values")
+    edges = land(edges.join(totals, F.col("pattern") == F.col("of_pattern")).select("pattern", "kind", "value", "telling", "times", "total"), "pattern-values")
     seeds = land(seeds.join(edges.select("value").distinct(), "value", "left_semi"), "seed-scores")
 
     scores, good = seeds, None
@@ -174,7 +180,7 @@ def good_patterns(docs: DataFrame, occurrences: DataFrame, text_col: str, rule:
         )
         chance = 1 - F.exp(F.sum(F.log1p(-F.least(F.col("confidence"), F.lit(0.999)))))
         shown = (
-            edges.where("kind is null")
+            edges.where("kind is null and telling")
             .drop("kind")
             .join(good, "pattern")
             .groupBy("value", F.col("kind").alias("of_kind"))
@@ -194,7 +200,7 @@ def find_personal_data(docs: DataFrame, rule: Discovery = Discovery(), id_col: s
 
     Matches of a form that is not valid (an IP number over 255, a card that
     fails its checksum, a phone number without 9 to 15 digits) are dropped.
-    Spans found by context never overlap those with a form.  A null or
+    Spans found by context have a digit and never overlap those with a form.  A null or
     empty text has no spans, repeated rows have the same ones, and other
     columns are ignored.
     """
