@@ -223,19 +223,28 @@ def test_personal_data_of_any_length_found_by_context(spark):
 def test_license_blocks_against_all_blocks(spark):
     notice = license_scan.NOTICES[3][1].split()
     found = texts() + [f"so {' '.join(notice[: 7 + k])} here" for k in range(8)] + ["Under the MIT License; under the mit license", "CC-BY-NC"]
-    threshold, expected = 0.8, {}
+    mit = next(of for label, of in license_scan.NOTICES if label == "mit").split()
+    spread = range(len(found), len(found) + 29)
+    found = found[:-2] + [" ".join(["so"] * k + mit[:14] + ["lamp"] * 20 + mit[14:]) for k in range(29)] + found[-2:]
+    rows = {r.doc_id: r for r in license_scan.scan_licenses(documents(spark, found)).collect()}
+    matches = 0
     for i, text in enumerate(found):
-        own, blocks = terms(text), set()
+        own = terms(text)
         for label, of in license_scan.NOTICES:
-            want, size = set(terms(of)), len(terms(of))
-            for start in range(0, max(len(own), 1), size):
-                block = own[start : start + 2 * size]
-                if len(want & set(block)) >= threshold * len(want) - 1e-9:
-                    blocks.add((label, start, start + len(block) - 1))
-        expected[i] = blocks
-    rows = {r.doc_id: r for r in license_scan.scan_licenses(documents(spark, found)).collect()}
-    assert {i: {(x.label, x.first_word, x.last_word) for x in r.blocks} for i, r in rows.items()} == expected
-    assert sum(map(bool, expected.values())) >= 2
+            want, size = set(terms(of)), 2 * len(terms(of))
+            enough = lambda part: len(want.intersection(part)) >= 0.8 * len(want) - 1e-9
+            blocks = [x for x in rows[i].blocks if x.label == label]
+            for start in range(len(own)) if enough(own) else ():
+                if enough(own[start : start + size]):
+                    matches += 1
+                    assert any(x.first_word < start + size and start <= x.last_word for x in blocks)
+        for x in rows[i].blocks:
+            assert any(
+                len(set(terms(of)).intersection(own[x.first_word : x.last_word + 1])) == x.shared >= 0.8 * len(set(terms(of))) - 1e-9
+                for label, of in license_scan.NOTICES
+                if label == x.label
+            )
+    assert matches and all(rows[i - 2].labels == ["mit"] for i in spread)
     assert [(x.label, x.first_word) for x in rows[len(found) - 2].phrases] == [("mit", 0), ("mit", 4)]
     assert rows[len(found) - 1].labels == ["cc-by-nc"]
 

@@ -76,6 +76,8 @@ class Block(NamedTuple):
     last_word: int
     shared: int
     containment: float
+    #: Where the notice's words stand.
+    places: tuple[int, ...]
 
 
 def order_notices(notices: Iterable[tuple[str, str]], documents_with: dict[bytes, int], threshold: float) -> list[Notice]:
@@ -102,28 +104,67 @@ def shared_words(notice: Notice, block: set[bytes]) -> int:
     return shared
 
 
+def _near_rare_words(notice: Notice, words: list[bytes]) -> list[int]:
+    """Places of the notice's words that can lie in one window with a word of its prefix."""
+    rare, wanted, window = set(notice.prefix), set(notice.words), 2 * notice.length
+    found, end = [], 0
+    for place in [i for i, word in enumerate(words) if word in rare]:
+        start, end = max(end, place - window + 1), min(len(words), place + window)
+        found += [i for i in range(start, end) if words[i] in wanted]
+    return found
+
+
+def _distinct_after(places: list[int], words: list[bytes], window: int) -> list[int]:
+    """For the window that starts at each place, how many different words it has at the places."""
+    inside, end, found = Counter(), 0, []
+    for start in places:
+        while end < len(places) and places[end] < start + window:
+            inside[words[places[end]]] += 1
+            end += 1
+        found.append(len(inside))
+        inside[words[start]] -= 1
+        if not inside[words[start]]:
+            del inside[words[start]]
+    return found
+
+
+def _shortest(places: list[int], words: list[bytes], shared: int) -> list[int]:
+    """The first places that hold so many different words, without those before them that are not needed."""
+    for _ in range(2):  # cut the end, then in reverse the start
+        seen = set()
+        for n, place in enumerate(places, 1):
+            seen.add(words[place])
+            if len(seen) == shared:
+                break
+        places = places[:n][::-1]
+    return places
+
+
 def matching_blocks(words: list[bytes], known: set[bytes], by_rare_word: dict[bytes, list[Notice]]) -> list[Block]:
-    """Every block that matches a notice.
+    """The blocks that match a notice.
 
-    A notice's blocks are twice as long as itself and start at every
-    multiple of its length, so each whole copy of it lies in one of them.
+    A window twice as long as the notice slides over the text.  Where it
+    matches, the block is the part of it from the first to the last word
+    needed.  Blocks of one notice do not overlap, and every window that
+    matches, wherever it starts, overlaps one of them.
     """
-    rare = by_rare_word.keys() & known
-    if not rare:
-        return []
-    near = {
-        (notice, max(0, place // notice.length - back))
-        for place, word in enumerate(words)
-        if word in rare
-        for notice in by_rare_word[word]
-        for back in (0, 1)
-    }
     found = []
-    for notice, number in near:
-        start = number * notice.length
-        block = words[start : start + 2 * notice.length]
-        if shared := shared_words(notice, set(block)):
-            found.append(Block(notice.label, start, start + len(block) - 1, shared, shared / len(notice.words)))
+    for notice in {notice for word in by_rare_word.keys() & known for notice in by_rare_word[word]}:
+        if not shared_words(notice, known):
+            continue
+        window = 2 * notice.length
+        places = _near_rare_words(notice, words)
+        distinct = _distinct_after(places, words, window)
+        at = 0
+        while at < len(places):
+            if distinct[at] < notice.required:
+                at += 1
+                continue
+            best = max(range(at, bisect_left(places, places[at] + window)), key=distinct.__getitem__)
+            inside = places[best : bisect_left(places, places[best] + window)]
+            block = sorted(_shortest(inside, words, distinct[best]))
+            found.append(Block(notice.label, block[0], block[-1], distinct[best], distinct[best] / len(notice.words), tuple(block)))
+            at = bisect_right(places, block[-1])
     return sorted(found)
 
 
@@ -186,8 +227,8 @@ def scan_licenses(
     Returns a row for each document: ``id_col``; ``n_words``; ``phrases``
     (``label`` and ``first_word`` of each place, words counted from 0);
     ``blocks`` (``label``, ``first_word``, ``last_word``, ``shared`` words and
-    ``containment`` of every block that holds at least ``threshold`` of a
-    notice's words) and ``labels`` (sorted and distinct, of the phrases and
+    ``containment`` of the blocks that hold at least ``threshold`` of a
+    notice's words, see ``matching_blocks``) and ``labels`` (sorted and distinct, of the phrases and
     of the best matching blocks).
 
     Words are runs of letters, digits and non-ASCII characters with A-Z in
@@ -214,7 +255,7 @@ def scan_licenses(
                 counts.append(len(words))
                 places.append(phrase_places(words, known, phrases))
                 found = matching_blocks(words, known, by_rare_word)
-                blocks.append([x._asdict() for x in found])
+                blocks.append([dict(zip(block.names, x)) for x in found])
                 labels.append(sorted(best_labels(found) | {x["label"] for x in places[-1]}))
             yield pa.RecordBatch.from_arrays(
                 [
