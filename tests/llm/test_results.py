@@ -249,6 +249,13 @@ def test_license_blocks_against_all_blocks(spark):
     assert rows[len(found) - 1].labels == ["cc-by-nc"]
 
 
+def test_neighbouring_notices_both_name_their_license(spark):
+    notices = dict(license_scan.NOTICES)
+    found = [f"{notices['cc-by']}. {notices['mit']}", notices["cc-by-nc"], notices["gpl-3"]]
+    rows = {r.doc_id: r.labels for r in license_scan.scan_licenses(documents(spark, found)).collect()}
+    assert rows == {0: ["cc-by", "mit"], 1: ["cc-by-nc"], 2: ["gpl-3"]}
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     tables = [spark.read.parquet(os.path.join(data_root, "sf0.01", f"{name}.parquet")) for name in ("documents", "labels")]
     rows = quality_classifier.score_documents(*tables).join(tables[1], "doc_id").where("held_out").select("score", "quality").collect()

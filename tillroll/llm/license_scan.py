@@ -169,10 +169,11 @@ def matching_blocks(words: list[bytes], known: set[bytes], by_rare_word: dict[by
 
 
 def best_labels(blocks: list[Block]) -> set[str]:
-    """Labels of the blocks that share more words with their notice than any block they overlap.
+    """Labels of the blocks whose words no better block explains.
 
     Notices of related licenses have most words in common; the one that
-    explains most of the text names it.
+    shares most with the text names it.  Notices that merely stand near each
+    other match different words, and each names its license.
     """
     ordered = sorted(blocks, key=lambda x: x.first_word)
     starts = [x.first_word for x in ordered]
@@ -181,8 +182,8 @@ def best_labels(blocks: list[Block]) -> set[str]:
     for x in ordered:
         # Only these can overlap it, however many blocks a long text has.
         near = ordered[bisect_left(starts, x.first_word - longest) : bisect_right(starts, x.last_word)]
-        rank = (x.shared, x.containment)
-        if all((y.shared, y.containment) <= rank for y in near if x.first_word <= y.last_word):
+        better = [y for y in near if (y.shared, y.containment) > (x.shared, x.containment)]
+        if all(2 * len(set(x.places).intersection(y.places)) <= len(x.places) for y in better):
             best.add(x.label)
     return best
 
