@@ -69,6 +69,25 @@ def test_near_duplicates_against_all_pairs(spark):
     }
 
 
+def test_pairs_meet_in_a_list_that_they_truly_share(spark):
+    """Equal sketches do not mean that two texts have a list in common."""
+    import random
+
+    text = sentence(random.Random(3), 60)
+    size = near_duplicates.COORDINATES
+    sketch = bytearray(size * near_duplicates.ROWS)
+    classes = [(i, [1000 * i + k for k in range(size)], sketch) for i in (1, 2)]
+    for _, places, _ in classes:
+        places[3] = 7
+    postings = [(places[k], k, 0b1001, i, i) for i, places, _ in classes for k in (0, 3)]
+    links = near_duplicates._all_pairs(
+        spark.createDataFrame(postings, "place long, coordinate int, listed long, id long, component long"),
+        spark.createDataFrame(classes, "id long, places array<long>, sketch binary"),
+        spark.createDataFrame([(1, text), (2, text + " end")], "id long, text string"),
+    )
+    assert [tuple(x) for x in links.collect()] == [(1, 2)]
+
+
 def test_repeated_lines_against_plain_reading(spark):
     holders = defaultdict(set)
     key = lambda line: small(line.strip(" \t\n\x0b\x0c\r"))

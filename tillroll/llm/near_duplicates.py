@@ -214,10 +214,10 @@ def _all_pairs(postings: DataFrame, classes: DataFrame, texts: DataFrame, block:
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("place", "coordinate", "listed", "id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-        .join(classes.select(F.col("id").alias("class_id"), "sketch"), F.col("id") == F.col("class_id"))
+        .join(classes.select(F.col("id").alias("class_id"), "places", "sketch"), F.col("id") == F.col("class_id"))
         .join(sets, F.col("id") == F.col("set_id"))
         .withColumn("part", F.pmod(F.xxhash64("place"), F.lit(512)))
-        .select("part", "i", "j", "place", "coordinate", "listed", "id", "component", "sketch", "shingles")
+        .select("part", "i", "j", "place", "coordinate", "listed", "id", "component", "places", "sketch", "shingles")
     )
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -225,6 +225,7 @@ def _all_pairs(postings: DataFrame, classes: DataFrame, texts: DataFrame, block:
         ids, groups = rows["id"].to_numpy(), rows["component"].to_numpy()
         sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
         places, coordinates = rows["place"].to_numpy(), rows["coordinate"].to_numpy()
+        values = np.stack(rows["places"].to_numpy())
         listed = (rows["listed"].to_numpy()[:, None] >> np.arange(COORDINATES)) & 1 == 1
         sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
         joined: dict = {}
@@ -240,7 +241,7 @@ def _all_pairs(postings: DataFrame, classes: DataFrame, texts: DataFrame, block:
             for k in range(start, end - 1):
                 agree = (sketches[k + 1 : end] == sketches[k]).sum(axis=1) >= SKETCH_MATCHES
                 near = k + 1 + np.flatnonzero(agree & (groups[k + 1 : end] != groups[k]))
-                same = (sketches[near] == sketches[k]).reshape(-1, COORDINATES, ROWS).all(axis=2) & listed[near] & listed[k]
+                same = (values[near] == values[k]) & listed[near] & listed[k]
                 for x in near[same.argmax(axis=1) == coordinates[k]]:
                     a, b = component(groups[k]), component(groups[x])
                     if a != b and similar(sets[k], sets[x]):
