@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import (
     decontaminate,
+    filter_audit,
     language_model,
     license_scan,
     line_dedup,
     line_frequency,
+    merkle_manifest,
     near_duplicates,
+    packing,
     personal_data,
     quality_classifier,
     source_mix,
@@ -141,3 +144,22 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of every document, how many of them other documents make redundant, and a digest of the rest."""
     cleaned = line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def received_documents_check(docs: DataFrame, received_text: str) -> DataFrame:
+    """The manifest of ``documents`` rows, and whether the texts in another column still belong to it."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    checked = merkle_manifest.verify_rows(docs, columns, {"text": received_text})
+    digest = merkle_manifest.proof_digest(F.col("proof")).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", digest, "folded_root", "verified")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each quality filter removes from every source, in every order of the filters."""
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training sequence and place of every piece of every document."""
+    cut = packing.cut_documents(_table(spark, data_dir, "documents"), tokenizer_file())
+    return packing.pack_pieces(cut.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))

@@ -60,7 +60,8 @@ class WordEncoder:
         cores, ended, rest = set(), [], set()
         for word in words:
             core = word.rstrip(b".,")
-            if core.isalpha() if core.isascii() else core.decode().isalpha():
+            # Lower-casing may add marks, which join the punctuation after them.
+            if core.isalpha() if core.isascii() else core.decode().lower().isalpha():
                 cores.add(core)
                 if len(core) < len(word):
                     ended.append((word, core, word[len(core) :]))
@@ -89,7 +90,13 @@ class WordEncoder:
 _encoders: dict[int, WordEncoder] = {}
 
 
-def _encoder(definition: Broadcast) -> WordEncoder:
+def read_definition(spark: SparkSession, tokenizer_file: str) -> Broadcast:
+    """The tokenizer's definition, about a megabyte, for every executor."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        return spark.sparkContext.broadcast(f.read())
+
+
+def shared_encoder(definition: Broadcast) -> WordEncoder:
     """This Python worker's encoder, which later tasks use again."""
     key = hash(definition.value)
     if key not in _encoders:
@@ -118,11 +125,10 @@ def write_token_files(
     Columns: ``id_col``; ``shard`` (files in ascending order); ``shard_start``
     (ids before the document in its shard); ``n_tokens``; ``tokens``.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        definition = docs.sparkSession.sparkContext.broadcast(f.read())
+    definition = read_definition(docs.sparkSession, tokenizer_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, start, end = _encoder(definition), TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
+        encoder, shard, start, end = shared_encoder(definition), TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
         for batch in (part for whole in batches for part in slices(whole, 500)):
             ids = [x + end for x in encoder.encode(list(text_bytes(batch.column(1))))]
             counts = np.array([len(x) // 4 for x in ids], dtype=np.int64)
