@@ -28,7 +28,7 @@ def test_sequences_hold_every_token(spark):
 
 @pytest.mark.parametrize("longest", [100, 60, 30])
 def test_few_sequences_over_several_rounds(spark, monkeypatch, longest):
-    """Tasks of 50 pieces need two rounds of merging."""
+    """40 tasks need two rounds of merging, and cost at most half a sequence each against packing all at once."""
     monkeypatch.setattr(packing, "TASK_PIECES", 50)
     rng = random.Random(longest)
     rows = [(i, rng.randint(1, longest)) for i in range(2_000)]
@@ -44,7 +44,7 @@ def test_few_sequences_over_several_rounds(spark, monkeypatch, longest):
             end += length
         assert end <= 100
     _, _, together = packing.best_fit(np.array([length for _, length in rows]), 100)
-    assert len(sequences) <= 1.03 * len(together)
+    assert len(sequences) <= len(together) + 40 / 2
 
 
 def test_too_long_a_piece_is_refused(spark):
