@@ -1,7 +1,10 @@
 """Spreadsheet extracts: cell forms, header matching, date systems, round trip of landed lines."""
 
 import datetime as dt
+import io
 import os
+import re
+import zipfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -124,3 +127,15 @@ def test_inventory_hash_is_sha256_of_content(spark, small_dir):
     files = pq.read_table(os.path.join(small_dir, "workbooks.parquet")).to_pylist()
     got = {r.path: r.content_hash for r in workbooks.workbook_file_inventory(spark.read.parquet(os.path.join(small_dir, "workbooks.parquet"))).collect()}
     assert got == {f["path"]: hashlib.sha256(f["content"]).hexdigest() for f in files}
+
+
+def test_rows_without_numbers_are_counted(spark):
+    """Row and cell references are optional: what has none follows its neighbour."""
+    rows = [HEADER, *[[str(i), "A", "made up", i, SERIAL, 1.5, 7, "EIRE"] for i in range(3)]]
+    bare = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(workbook([("Lines", rows)]))) as whole, zipfile.ZipFile(bare, "w") as out:
+        for name in whole.namelist():
+            part = whole.read(name)
+            out.writestr(name, re.sub(rb'<(row|c) r="[A-Z0-9]+"', rb"<\1", part) if "/worksheets/" in name else part)
+    got = ingest(spark, [("bare.xlsx", bare.getvalue())])
+    assert {row: r.Quantity for (_, row), r in got.items()} == {2: 0, 3: 1, 4: 2}

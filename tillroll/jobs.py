@@ -135,6 +135,10 @@ def cancellation_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cancellation_matching(read_lines(spark, data_dir))
 
 
+def sales_after_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.sales_after_cancellations(read_lines(spark, data_dir))
+
+
 # Products --------------------------------------------------------------------
 
 def top_products_by_units(spark: SparkSession, data_dir: str) -> DataFrame:

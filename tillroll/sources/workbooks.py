@@ -97,7 +97,11 @@ class Workbook:
         return None, float(v.text)
 
     def rows(self):
-        """(row number, {column index: (text, number)}) for every row of the first sheet."""
+        """(row number, {column index: (text, number)}) for every row of the first sheet.
+
+        A row without a number of its own follows the one before it.
+        """
+        number = 0
         with self._zip.open(self._first_sheet) as f:
             for _, el in ET.iterparse(f):
                 if el.tag != f"{_MAIN}row":
@@ -108,7 +112,8 @@ class Workbook:
                     idx = _column_index(ref) if ref else nxt
                     cells[idx] = self._cell(c)
                     nxt = idx + 1
-                yield int(el.get("r")), cells
+                number = int(el.get("r", number + 1))
+                yield number, cells
                 el.clear()
 
 
