@@ -1,12 +1,16 @@
 """Streaming jobs: after stops and restarts the result equals the batch computation."""
 
 import os
+import random
 import time
+from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tillroll.plans import reports
+from tillroll.plans.products import product_line_sketch
 from tillroll.sources import documents, workbooks
 from tillroll.sources.tables import read_lines, read_table
 from tillroll.streaming import jobs as streams
@@ -174,3 +178,31 @@ def test_xlsx_landing_folder_stream(spark, workdir):
     got = sorted((os.path.basename(r.source_path), r.sheet_row, r.InvoiceNo) for r in run().collect())
     assert got == [("a.xlsx", 2, "1"), ("b.xlsx", 2, "2"), ("b.xlsx", 3, "3")]
     assert run().count() == 3
+
+
+def test_heavy_hitters_after_every_batch(spark, workdir):
+    """Codes made up for the test: most occur once or twice, some are frequent only early or only late."""
+    rng = random.Random(5)
+    folder, out = os.path.join(workdir, "landing"), os.path.join(workdir, "out")
+    os.makedirs(folder)
+    counts, total = Counter(), 0
+    for batch in range(5):
+        codes = [f"rare{rng.randrange(200_000)}" for _ in range(40_000)]
+        codes += ["steady"] * 900 + ["early"] * (2_000 if batch == 0 else 0) + ["late"] * (1_500 if batch > 2 else 0)
+        codes += [f"edge{i}" for i in range(20) for _ in range(350 + 10 * i)] + [None] * 5_000
+        rng.shuffle(codes)
+        table = pa.table({name: pa.nulls(len(codes), pa.string()) for name in ("InvoiceNo", "Country")} | {"StockCode": codes})
+        pq.write_table(table, os.path.join(folder, f"piece-{batch}.parquet"))
+        counts.update(code for code in codes if code)
+        total = sum(counts.values())
+        final = {r.StockCode: r.est_lines for r in streams.run_heavy_hitters(spark, folder, out, os.path.join(workdir, "ckpt")).collect()}
+        assert {code for code, n in counts.items() if n >= 0.01 * total} <= set(final)
+        assert all(counts[code] >= 0.009 * total and abs(n - counts[code]) <= 0.001 * total for code, n in final.items())
+    assert "late" in final and "early" not in final
+
+
+def test_sketch_size_does_not_grow(spark):
+    """At most 12,288 counters are kept, each with a count, a length and a code of up to seven characters."""
+    for codes in (30_000, 300_000, 3_000_000):
+        lines = spark.range(codes).select(F.col("id").cast("string").alias("StockCode"))
+        assert product_line_sketch(lines).select(F.length("sketch.sketch")).first()[0] < 12_288 * 19 + 100

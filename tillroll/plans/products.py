@@ -1,6 +1,6 @@
 """Product reports: best sellers, returns, life cycle, prices and estimates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import MICROS_PER_DAY, micros_between, month_start
@@ -116,17 +116,30 @@ def approx_product_price_percentiles(lines: DataFrame, accuracy: int = 10000) ->
     )
 
 
-def approx_heavy_hitter_products(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Products on at least ``min_share`` of all lines with a product code.
+def product_line_sketch(lines: DataFrame, counters: int = 10_000) -> DataFrame:
+    """One row: ``lines`` with a product code, and a ``sketch`` of how they are spread over the codes.
 
-    One scan: a hash aggregation whose map-side partial counts hold one
-    entry per code in each partition; the total is a scalar subquery over
-    the same aggregate, whose shuffle Spark reuses.  The counts are exact,
-    so the estimate error is zero.
+    The frequent-items sketch keeps ``counters`` counters however many
+    lines or codes there are.  Sketches of parts of the lines merge into
+    one of the whole, in whatever order the lines come.  An estimate is
+    never below the true count, and above it by at most 2.7 / ``counters``
+    of all lines.
     """
-    counts = lines.where(F.col("StockCode").isNotNull()).groupBy("StockCode").agg(F.count("*").alias("est_lines"))
-    total = counts.agg(F.sum("est_lines")).scalar()
-    return counts.where(F.col("est_lines") >= total * F.lit(min_share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("StockCode"), F.lit(counters))
+    return lines.where(F.col("StockCode").isNotNull()).agg(F.count("*").alias("lines"), sketch.alias("sketch"))
+
+
+def frequent_in_sketch(min_share: float) -> Column:
+    """Array of the products (StockCode, est_lines) that a sketch puts on at least ``min_share`` of its lines."""
+    # Estimates add up to little more than all lines, so fewer than this can reach the share.
+    listed = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / min_share)))
+    frequent = F.filter(listed, lambda x: x["count"] >= F.col("lines") * min_share)
+    return F.transform(frequent, lambda x: F.struct(x["item"].alias("StockCode"), x["count"].alias("est_lines")))
+
+
+def approx_heavy_hitter_products(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Products on at least ``min_share`` of all lines with a product code, from one sketch of the lines."""
+    return product_line_sketch(lines).select(F.inline(frequent_in_sketch(min_share)))
 
 
 def approx_daily_distinct_customers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.money import subtotal, to_money
+from tillroll.plans.products import frequent_in_sketch, product_line_sketch
 from tillroll.schema import LANDED_FIELDS, LANDED_SCHEMA
 from tillroll.sources import documents, workbooks
 from tillroll.streaming.sinks import batch_writer, read_appended, read_latest, run_available, run_collecting_progress
@@ -201,6 +202,21 @@ def run_first_purchase(spark, folder, table, checkpoint, files_per_batch=1) -> D
     return read_latest(spark, table, ["CustomerID"])
 
 
+# Products on many lines --------------------------------------------------------------
+
+def run_heavy_hitters(spark, folder, table, checkpoint, min_share=0.01, files_per_batch=1) -> DataFrame:
+    """Products on at least ``min_share`` of the lines landed so far; every batch publishes the list anew.
+
+    The state is one sketch of fixed size.  A batch's list is one row of
+    the table, so an empty list replaces the one before it too.
+    """
+    lines = read_stream(spark, folder, LANDED_SCHEMA, files_per_batch)
+    current = frequent_in_sketch(min_share).alias("products")
+    run_available(_start(product_line_sketch(lines), table, checkpoint, "complete", lambda b: b.select("lines", current)))
+    published = spark.read.option("basePath", table).parquet(f"{table.rstrip('/')}/batch_id=*")
+    return published.agg(F.max_by("products", "batch_id").alias("products")).select(F.inline("products"))
+
+
 # Distinct lines ----------------------------------------------------------------------
 
 def distinct_line_stream(lines: DataFrame, delay: str) -> DataFrame:
