@@ -85,6 +85,48 @@ def test_full_refresh_keeps_old_rows_when_source_fails_midway(spark, lines, targ
     assert bag(store.read_collection(spark, target, "lines", schema=LANDED_SCHEMA)) == bag(lines)
 
 
+@pytest.mark.parametrize("step", ["write_version", "read_version", "commit_version"])
+def test_old_rows_outlive_a_failure_at_any_step(spark, lines, target, workdir, monkeypatch, step):
+    store.write_collection(lines, target, "lines", "overwrite")
+    new = lines.limit(7)
+
+    def fail(*args, **options):
+        raise OSError("storage is gone")
+
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(store, step, fail)
+        store.replace_collection(new, target, "lines", workdir)
+    assert bag(store.read_collection(spark, target, "lines")) == bag(lines)
+    store.replace_collection(new, target, "lines", workdir)
+    assert store.read_collection(spark, target, "lines").count() == 7
+
+
+def test_old_rows_outlive_a_failing_overwrite(spark, lines, target):
+    store.write_collection(lines, target, "lines", "overwrite")
+    failing = lines.withColumn("Quantity", F.when(F.col("InvoiceNo") > "5", F.raise_error("write broke")).otherwise(F.col("Quantity")))
+    for _ in range(2):
+        with pytest.raises(Exception, match="write broke"):
+            store.write_collection(failing, target, "lines", "overwrite")
+        assert bag(store.read_collection(spark, target, "lines")) == bag(lines)
+
+
+def test_collection_is_replaced_from_itself(spark, lines, target):
+    store.write_collection(lines, target, "lines", "overwrite")
+    for _ in range(3):
+        present = store.read_collection(spark, target, "lines")
+        store.write_collection(present.where("Quantity > 0"), target, "lines", "overwrite")
+    assert bag(store.read_collection(spark, target, "lines")) == bag(lines.where("Quantity > 0"))
+
+
+def test_connector_keeps_the_staged_rows_when_it_fails(spark, lines, workdir):
+    target = store.CollectionStore(root=workdir, format="no.such.connector")
+    staging = os.path.join(workdir, "staging")
+    with pytest.raises(Exception):
+        store.replace_collection(lines, target, "lines", staging)
+    (kept,) = os.listdir(staging)
+    assert bag(spark.read.parquet(os.path.join(staging, kept))) == bag(lines)
+
+
 def test_reconcile_counts_both_sides(spark, lines):
     row = store.reconcile_load(lines, lines.limit(10)).first()
     assert (row.source_rows, row.stored_rows, row.matches) == (lines.count(), 10, False)
@@ -183,9 +225,9 @@ def test_publish_workbooks_equals_reports_of_the_extracts(spark, small_dir, work
     assert out["raw_load"] == lines.count()
     for name in REPORTS:
         assert out[name] == REPORTS[name](lines).count()
-    docs = os.listdir(os.path.join(workdir, "s", "shop", "lines"))
-    assert any(f.endswith(".json") for f in docs)
     json_store = store.CollectionStore(root=os.path.join(workdir, "s"), format="json")
+    docs = os.listdir(store.present_version(spark, json_store, "lines").path.removeprefix("file:"))
+    assert any(f.endswith(".json") for f in docs)
     for name in ("invoice_price_ratio", "product_units_ranking"):
         direct = REPORTS[name](lines)
         stored = store.read_collection(spark, json_store, REPORT_COLLECTIONS[name], schema=direct.schema)

@@ -1,19 +1,29 @@
 """Named collections: where landed lines and published reports are stored.
 
 A ``CollectionStore`` names a storage format, a database and options.
-File formats (Parquet, JSON, ORC, ...) keep a collection at
+File formats (Parquet, JSON, ORC, ...) keep a collection under
 ``<root>/<database>/<collection>``; any other format is treated as a
 connector and receives ``database`` and ``collection`` options, so a
 document-store connector on the classpath works unchanged.
+
+A file collection has two folders, of which one holds its present rows.
+Replacing the rows fills the other folder, and only a marker file written
+last makes it the present one.  So a write that fails at any point leaves
+the old rows readable, readers of the old rows are not disturbed, and a
+collection may be replaced by what was computed from itself.  One job at a
+time may write to a collection.
 """
 
+import logging
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+log = logging.getLogger(__name__)
+
 FILE_FORMATS = {"parquet", "json", "orc", "csv", "avro", "text"}
 SAVE_MODES = {"overwrite", "append", "ignore", "error", "errorifexists"}
 
@@ -37,6 +47,57 @@ class CollectionStore:
         return f"{self.root.rstrip('/')}/{self.database}/{collection}"
 
 
+@dataclass(frozen=True)
+class Version:
+    """A state of a file collection: its number, its folder and what the writer noted about it."""
+
+    number: int
+    path: str
+    note: str = ""
+
+
+_FOLDERS = ("_a", "_b")
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path of ``path`` and its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def present_version(spark: SparkSession, store: CollectionStore, collection: str) -> Version | None:
+    """The version that readers see; None if the collection does not exist.
+
+    Files that were put straight into the collection's folder count as version 0.
+    """
+    path = store.path(collection)
+    pattern, fs = _file_system(spark, f"{path}/_[ab]/_version-*")
+    found = []
+    for status in fs.globStatus(pattern) or []:
+        _, number, note = status.getPath().getName().split("-", 2)
+        found.append(Version(int(number), status.getPath().getParent().toString(), note))
+    if found:
+        return max(found, key=lambda version: version.number)
+    plain = fs.globStatus(_file_system(spark, f"{path}/[!_.]*")[0])
+    return Version(0, path) if plain else None
+
+
+def write_version(df: DataFrame, store: CollectionStore, collection: str) -> Version:
+    """Write ``df`` as the next version of a file collection, which nobody sees before it is committed."""
+    present = present_version(df.sparkSession, store, collection)
+    number = present.number + 1 if present else 1
+    free = next(f for f in _FOLDERS if not (present and present.path.endswith(f"/{f}")))
+    version = Version(number, f"{store.path(collection)}/{free}")
+    df.write.format(store.format).mode("overwrite").options(**store.options).save(version.path)
+    return version
+
+
+def commit_version(spark: SparkSession, version: Version, note: str = "") -> None:
+    """Make a written version the present one; ``note`` is a word kept with it."""
+    marker, fs = _file_system(spark, f"{version.path}/_version-{version.number}-{note}")
+    fs.create(marker, False).close()
+
+
 def write_collection(df: DataFrame, store: CollectionStore, collection: str, mode: str = "error") -> None:
     """Write ``df`` to a named collection under a Spark save mode.
 
@@ -47,27 +108,31 @@ def write_collection(df: DataFrame, store: CollectionStore, collection: str, mod
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}; use one of {sorted(SAVE_MODES)}")
     writer = df.write.format(store.format).mode(mode).options(**store.options)
-    if store.is_file_format:
-        writer.save(store.path(collection))
-    else:
+    if not store.is_file_format:
         writer.option("database", store.database).option("collection", collection).save()
+        return
+    present = None if mode == "overwrite" else present_version(df.sparkSession, store, collection)
+    if present:
+        writer.save(present.path)
+    else:
+        commit_version(df.sparkSession, write_version(df, store, collection))
 
 
-def read_collection(spark: SparkSession, store: CollectionStore, collection: str, schema: T.StructType = None) -> DataFrame:
-    """Read a named collection; pass ``schema`` to keep exact types (decimals, timestamps)."""
+def _reader(spark: SparkSession, store: CollectionStore, schema: T.StructType | None) -> DataFrameReader:
     reader = spark.read.format(store.format).options(**store.options)
-    if schema is not None:
-        reader = reader.schema(schema)
-    if store.is_file_format:
-        return reader.load(store.path(collection))
-    return reader.option("database", store.database).option("collection", collection).load()
+    return reader if schema is None else reader.schema(schema)
+
 
+def read_version(spark: SparkSession, store: CollectionStore, version: Version, schema: T.StructType | None = None) -> DataFrame:
+    return _reader(spark, store, schema).load(version.path)
 
-def _delete_own_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this module created in the current run (staging only)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+def read_collection(spark: SparkSession, store: CollectionStore, collection: str, schema: T.StructType = None) -> DataFrame:
+    """Read a named collection; pass ``schema`` to keep exact types (decimals, timestamps)."""
+    if store.is_file_format:
+        present = present_version(spark, store, collection)
+        return read_version(spark, store, present or Version(0, store.path(collection)), schema)
+    return _reader(spark, store, schema).option("database", store.database).option("collection", collection).load()
 
 
 def replace_collection(
@@ -75,26 +140,49 @@ def replace_collection(
 ) -> int:
     """Replace a collection with the full content of ``df``; return the number of rows loaded.
 
-    The new content is first written to a staging folder under
-    ``staging_root`` (a shared folder).  Only when that write has completed
-    and holds at least one row (unless ``allow_empty``) is the collection
-    overwritten, from the staged files.  So a source that fails midway, or
-    an empty one, leaves the old content in place, and the overwrite reads
-    durable files rather than re-running the source.  Running it twice
-    gives the same collection as running it once.
+    The new content is first written aside.  Only when that write has
+    completed and holds at least one row (unless ``allow_empty``) does it
+    take the collection's place, so a load that fails at any point, or an
+    empty one, leaves the old content.  Running it twice gives the same
+    collection as running it once.
+
+    A connector cannot switch versions: its collection is overwritten from
+    files under ``staging_root`` (a shared folder).  If that fails, the
+    files are kept and the error log names them.
     """
     spark = df.sparkSession
-    staging = f"{staging_root.rstrip('/')}/{collection}-{uuid.uuid4().hex}"
-    try:
-        df.write.mode("errorifexists").parquet(staging)
-        staged = spark.read.schema(df.schema).parquet(staging)
-        rows = staged.count()
+
+    def checked(rows: int) -> int:
         if rows == 0 and not allow_empty:
             raise EmptyLoadError(f"refusing to replace {collection!r} with an empty load")
-        write_collection(staged, store, collection, "overwrite")
         return rows
-    finally:
-        _delete_own_path(spark, staging)
+
+    if store.is_file_format:
+        version = write_version(df, store, collection)
+        rows = checked(read_version(spark, store, version, df.schema).count())
+        commit_version(spark, version)
+        return rows
+
+    staging = f"{staging_root.rstrip('/')}/{collection}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging)
+    try:
+        rows = checked(staged.count())
+        write_collection(staged, store, collection, "overwrite")
+    except EmptyLoadError:
+        _delete_staged(spark, staging)
+        raise
+    except Exception:
+        log.error("collection %s could not be replaced; its new rows are kept in %s", collection, staging)
+        raise
+    _delete_staged(spark, staging)
+    return rows
+
+
+def _delete_staged(spark: SparkSession, staging: str) -> None:
+    """Remove a staging folder that this run has made."""
+    path, fs = _file_system(spark, staging)
+    fs.delete(path, True)
 
 
 def reconcile_load(source: DataFrame, stored: DataFrame) -> DataFrame:
