@@ -7,7 +7,7 @@ DataFrame functions in ``tillroll.plans`` and friends.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import baskets, customers, landing, models, products, publish, quality, reports, sales
+from tillroll.plans import baskets, customers, incremental, landing, models, products, publish, quality, reports, sales
 from tillroll.schema import LANDED_SCHEMA
 from tillroll.session import scratch_path
 from tillroll.sources import documents, store, workbooks
@@ -236,6 +236,11 @@ def load_and_publish(spark: SparkSession, data_dir: str, store_root: str = None)
     return publish.load_and_publish(read_lines(spark, data_dir), _store(spark, store_root), scratch_path(spark, "staging"))
 
 
+def publish_new_lines(spark: SparkSession, data_dir: str, store_root: str) -> DataFrame:
+    """Bring the collections that ``load_and_publish`` wrote to ``store_root`` up to date with newly landed lines."""
+    return incremental.publish_new_lines(read_lines(spark, data_dir), _store(spark, store_root))
+
+
 # Stored line documents -------------------------------------------------------
 
 def document_collection_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,10 @@ one clean run.
 """
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.plans.reports import DERIVED_REPORTS, REPORT_COLLECTIONS, REPORTS
@@ -29,6 +31,7 @@ from tillroll.sources.store import CollectionStore, read_collection, reconcile_l
 log = logging.getLogger(__name__)
 
 RAW_COLLECTION = "lines"
+_TIME = "%Y%m%dT%H%M%S%f"
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -51,6 +54,19 @@ class ReportsFailedError(RuntimeError):
         super().__init__("reports failed: " + "; ".join(f"{k}: {v}" for k, v in failures.items()))
 
 
+def latest_landing(lines: DataFrame) -> str:
+    """When the last of the lines landed, as a word to note with a report; empty if that is not known."""
+    latest = lines.agg(F.max("loaded_at")).first()[0] if "loaded_at" in lines.columns else None
+    return latest.strftime(_TIME) if latest else ""
+
+
+def landed_after(lines: DataFrame, noted: str) -> DataFrame:
+    """The lines that landed after a noted time; all if none was noted."""
+    if not noted:
+        return lines
+    return lines.where(F.col("loaded_at") > F.lit(str(datetime.strptime(noted, _TIME))).cast("timestamp_ntz"))
+
+
 def load_and_publish(
     lines: DataFrame,
     store: CollectionStore,
@@ -70,6 +86,7 @@ def load_and_publish(
     if not check["matches"]:
         raise LoadMismatchError(f"source has {check['source_rows']} rows, store has {check['stored_rows']}")
 
+    landed = latest_landing(stored)
     derive = DERIVED_REPORTS if reports is REPORTS else {}
     order = [n for n in reports if n not in derive] + [n for n in reports if n in derive]
     written = [("raw_load", RAW_COLLECTION, loaded)]
@@ -83,7 +100,7 @@ def load_and_publish(
                 report = from_report(read_collection(spark, store, collections[source], schema=published[source]))
             else:
                 report = build(stored)
-            write_collection(report, store, collection, "overwrite")
+            write_collection(report, store, collection, "overwrite", landed)
             published[name] = report.schema
             rows = read_collection(spark, store, collection).count()
             written.append((name, collection, rows))

@@ -22,6 +22,17 @@ REPORT_COLLECTIONS = {
 }
 
 
+# Columns that tell a report's rows apart; null is a value like any other.
+REPORT_KEYS = {
+    "invoice_summary": ["InvoiceNo"],
+    "product_units_ranking": ["StockCode"],
+    "customer_spend_ranking": ["CustomerID"],
+    "invoice_price_ratio": ["InvoiceNo"],
+    "product_country_share": ["StockCode", "Country"],
+    "product_price_list": ["StockCode", "UnitPrice"],
+}
+
+
 def line_subtotal(lines: DataFrame) -> DataFrame:
     """Every line with ``subtotal`` = Quantity x UnitPrice to 3 decimals (double)."""
     return lines.withColumn("subtotal", to_money(subtotal()))
@@ -88,7 +99,11 @@ def product_country_share(lines: DataFrame) -> DataFrame:
     are scanned and shuffled once; the window's shuffle moves one row per
     (product, country) pair.  The null product gets no product total.
     """
-    pairs = lines.groupBy("StockCode", "Country").agg(F.sum("Quantity").alias("total_per_country"))
+    return with_country_shares(lines.groupBy("StockCode", "Country").agg(F.sum("Quantity").alias("total_per_country")))
+
+
+def with_country_shares(pairs: DataFrame) -> DataFrame:
+    """Product totals and shares of net units per (product, country), in report order."""
     per_product = F.sum("total_per_country").over(Window.partitionBy("StockCode"))
     return (
         pairs.withColumn(

@@ -98,12 +98,13 @@ def commit_version(spark: SparkSession, version: Version, note: str = "") -> Non
     fs.create(marker, False).close()
 
 
-def write_collection(df: DataFrame, store: CollectionStore, collection: str, mode: str = "error") -> None:
+def write_collection(df: DataFrame, store: CollectionStore, collection: str, mode: str = "error", note: str = "") -> None:
     """Write ``df`` to a named collection under a Spark save mode.
 
     overwrite replaces the content, append adds to it, ignore leaves an
     existing collection untouched, and error (the default) fails if the
-    collection exists.
+    collection exists.  ``note`` is kept with a new version of a file
+    collection.
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}; use one of {sorted(SAVE_MODES)}")
@@ -115,7 +116,7 @@ def write_collection(df: DataFrame, store: CollectionStore, collection: str, mod
     if present:
         writer.save(present.path)
     else:
-        commit_version(df.sparkSession, write_version(df, store, collection))
+        commit_version(df.sparkSession, write_version(df, store, collection), note)
 
 
 def _reader(spark: SparkSession, store: CollectionStore, schema: T.StructType | None) -> DataFrameReader:
