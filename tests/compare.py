@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-TABLES = ("invoice_lines", "line_documents", "workbooks")
+TABLES = ("invoice_lines", "line_documents", "workbooks", "product_catalog")
 
 
 def duckdb_rows(sql: str, data_dir: str):

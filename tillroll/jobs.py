@@ -7,7 +7,7 @@ DataFrame functions in ``tillroll.plans`` and friends.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import baskets, customers, incremental, landing, models, products, publish, quality, reports, sales
+from tillroll.plans import baskets, catalog, customers, incremental, landing, models, products, publish, quality, reports, sales
 from tillroll.schema import LANDED_SCHEMA
 from tillroll.session import scratch_path
 from tillroll.sources import documents, store, workbooks
@@ -181,6 +181,18 @@ def approx_daily_distinct_customers(spark: SparkSession, data_dir: str) -> DataF
     return products.approx_daily_distinct_customers(read_lines(spark, data_dir))
 
 
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_abc_classes(read_lines(spark, data_dir))
+
+
+def price_in_force_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.price_in_force_breaks(read_lines(spark, data_dir), read_table(spark, data_dir, "product_catalog"))
+
+
+def customer_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_return_curve(read_lines(spark, data_dir))
+
+
 # Data quality ----------------------------------------------------------------
 
 def exact_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:

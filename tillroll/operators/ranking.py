@@ -102,3 +102,27 @@ def with_strictly_smaller(df: DataFrame, value: str, out: str):
             yield res
 
     return staged.mapInPandas(rank_partition, out_schema), running
+
+
+def with_larger_sum(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add ``out`` = the sum of ``value`` over all rows with a strictly larger one; null where ``value`` is.
+
+    A weighted prefix sum in global order, without a task that sees every
+    row.  Rows are first summed for each distinct value, so any number of
+    ties is one row.  These are range-partitioned, and each partition adds
+    the totals of those before it to its own running sum.
+    """
+    from tillroll.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    values = df.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("_value")).agg(F.sum(value).alias("_sum"))
+    # The partitions must stay as they are for both passes.
+    ranged = values.repartitionByRange(F.col("_value").desc()).withColumn("_part", F.spark_partition_id()).checkpoint()
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("_part").agg(F.sum("_sum").alias("_total"))
+    parts = parts.select("_part", F.sum("_total").over(earlier.orderBy("_part")).alias("_before"))
+    inside = F.sum("_sum").over(earlier.partitionBy("_part").orderBy(F.col("_value").desc()))
+    zero = F.lit(0).cast(values.schema["_sum"].dataType)
+    larger = ranged.withColumn("_inside", inside).join(parts, "_part")
+    larger = larger.select("_value", (F.coalesce("_before", zero) + F.coalesce("_inside", zero)).alias(out))
+    return df.join(larger, df[value] == larger["_value"], "left").drop("_value")

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import MICROS_PER_DAY, micros_between, month_start
-from tillroll.functions.money import ratio
-from tillroll.operators.ranking import top_k_with_ties, top_k_with_ties_per_group
+from tillroll.functions.money import ratio, subtotal, to_money
+from tillroll.operators.ranking import top_k_with_ties, top_k_with_ties_per_group, with_larger_sum
 from tillroll.plans.quality import country_name_normalization
 
 
@@ -184,3 +184,20 @@ def product_price_history(lines: DataFrame) -> DataFrame:
             F.sum("Quantity").alias("units"),
         )
     )
+
+
+def product_abc_classes(lines: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
+    """Products sorted into A, B and C by the part of total revenue that products with more revenue make up.
+
+    Products with equal revenue share a class; those without revenue are C.
+    """
+    revenue = F.coalesce(F.sum(subtotal()), F.lit(0)).cast("decimal(38,3)")
+    products = lines.where(F.col("StockCode").isNotNull()).groupBy("StockCode").agg(revenue.alias("_revenue"))
+    products = products.withColumn("_earned", F.when(F.col("_revenue") > 0, F.col("_revenue")))
+    total = to_money(products.agg(F.sum("_earned")).scalar())
+    share = F.col("share_before")
+    return with_larger_sum(products, "_earned", "_larger").select(
+        "StockCode",
+        to_money(F.col("_revenue")).alias("revenue"),
+        (to_money(F.col("_larger")) / total).alias("share_before"),
+    ).withColumn("abc_class", F.when(share < a_share, "A").when(share < b_share, "B").otherwise("C"))
