@@ -264,6 +264,12 @@ def document_quarantine(spark: SparkSession, data_dir: str, store_root: str = No
     return landing.land_documents(read_table(spark, data_dir, "line_documents"), _store(spark, store_root))
 
 
+def consolidated_lines(spark: SparkSession, data_dir: str, store_root: str = None) -> DataFrame:
+    """Write one table of all distinct lines of the three sources and return it."""
+    sources = [read_lines(spark, data_dir), *[read_table(spark, data_dir, name) for name in ("line_documents", "workbooks")]]
+    return landing.consolidate_lines(*sources, _store(spark, store_root))
+
+
 def document_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.document_field_types(read_table(spark, data_dir, "line_documents"))
 

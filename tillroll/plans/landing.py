@@ -51,3 +51,37 @@ def land_documents(
         return _write_and_read(rejected, store, quarantine_collection, mode)
     finally:
         classified.unpersist()
+
+
+SOURCES = ("landed_copies", "document_copies", "workbook_copies")
+
+
+def consolidate_lines(
+    lines: DataFrame,
+    docs: DataFrame,
+    files: DataFrame,
+    store: CollectionStore,
+    collection: str = "consolidated_lines",
+    quarantine_collection: str = "quarantine",
+) -> DataFrame:
+    """Bring landed lines, stored documents and spreadsheet extracts together; return the table written.
+
+    Every distinct line stands there once, with how often it occurs in each
+    source.  Lines are the same if all eight fields are equal, nulls
+    included.  Copies are counted before the lines are shuffled, so a line
+    that is repeated often, or an extract sent again, moves no more rows.
+    Rejected documents go to quarantine; a file that is not a readable
+    workbook fails the job before the table is replaced.
+    """
+    classified = documents.classify_documents(docs)
+    rejected = classified.where(F.col("reason").isNotNull()).select("doc_id", "collection", "reason", "field")
+    write_collection(rejected, store, quarantine_collection, "overwrite")
+
+    accepted = classified.where(F.col("reason").isNull())
+    parts = [
+        source.select(*LINE_FIELDS, *[F.lit(int(name == copies)).cast("bigint").alias(name) for name in SOURCES])
+        for copies, source in zip(SOURCES, (lines, accepted, workbooks.workbook_lines(files)))
+    ]
+    every = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    counted = every.groupBy(*LINE_FIELDS).agg(*[F.sum(name).alias(name) for name in SOURCES])
+    return _write_and_read(counted, store, collection, "overwrite")

@@ -151,7 +151,9 @@ class _Value:
 
     def as_timestamp(self):
         """ISO text as wall-clock time (a trailing Z dropped), or epoch milliseconds as UTC wall-clock."""
-        iso = F.regexp_replace(self.text, r"[Zz]$", "").try_cast("timestamp_ntz")
+        # The cast alone would also take a year or a month for a time.
+        dated = F.when(self.text.rlike(r"^\d{4}-\d{2}-\d{2}"), F.regexp_replace(self.text, r"[Zz]$", ""))
+        iso = dated.try_cast("timestamp_ntz")
         millis = F.round(self.number).cast("bigint")
         return F.when(self.is_string, iso).when(
             self.is_number, F.timestamp_add("MILLISECOND", millis, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
