@@ -212,6 +212,10 @@ def stock_description_canonical(spark: SparkSession, data_dir: str) -> DataFrame
     return quality.stock_description_canonical(read_lines(spark, data_dir))
 
 
+def stock_code_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.stock_code_aliases(read_lines(spark, data_dir))
+
+
 def stock_description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.stock_description_conflicts(read_lines(spark, data_dir))
 
