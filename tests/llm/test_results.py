@@ -239,6 +239,30 @@ def test_personal_data_of_any_length_found_by_context(spark):
     }
 
 
+def test_personal_data_after_long_words(spark):
+    # Phone numbers made up for the test, after a word longer than most texts.
+    link = "https://example.org/" + "a" * 150
+    found = [f"note {i} {link} +1 (310) 555-{1000 + i} thanks" for i in range(40)]
+    found += [f"other {i} {link} 310555{2000 + i} thanks" for i in range(5)]
+    rows = personal_data.find_personal_data(documents(spark, found)).collect()
+    assert sum(len(r.discovered) for r in rows) == 5
+
+
+def test_personal_data_in_a_long_log(spark):
+    """Time in proportion: the matches of one text are never searched or copied for each other one."""
+    import time
+
+    # Addresses and numbers made up for the test.
+    seconds = []
+    for n in (2_000, 100_000):
+        docs = documents(spark, [" ".join(f"user{i}@example.org called {310_000_000 + i}" for i in range(n))])
+        started = time.monotonic()
+        (row,) = personal_data.find_personal_data(docs).collect()
+        seconds.append(time.monotonic() - started)
+        assert len(row.spans) == n
+    assert seconds[1] < 50 * seconds[0]
+
+
 def test_license_blocks_against_all_blocks(spark):
     notice = license_scan.NOTICES[3][1].split()
     found = texts() + [f"so {' '.join(notice[: 7 + k])} here" for k in range(8)] + ["Under the MIT License; under the mit license", "CC-BY-NC"]

@@ -12,12 +12,13 @@ taken.
 Everything here is DataFrame expressions, without Python on the executors.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import broadcast_if_small, land
+from tillroll.llm.tables import broadcast_if_small, has_few_rows, land
 from tillroll.llm.words import SPACE_PATTERN, column_words
 
 # The look-behinds and possessive loops keep each search linear in the length
@@ -46,6 +47,12 @@ TELLING = 5
 #: What a text must have for a slower search to find anything in it.
 _HINTS = {FORMS["email"]: "@", IDENTIFIER: "[0-9]"}
 
+#: Places of a text that are combined at a time.
+BLOCK = 128
+
+#: The last one or two words of a text that ends with white space.
+LAST_WORDS = r"(?<![^ \t-\r])(?:[^ \t-\r]++[ \t-\r]++){1,2}$"
+
 _BYTE_NUMBER = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
 
@@ -71,30 +78,56 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """The array that ``body`` makes of a value, which is computed once however often it is used."""
+    return F.flatten(F.transform(F.array(value), body))
+
+
+def _running(amounts: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The amounts of an array combined up to each place, as a running sum or maximum.
+
+    Blocks of ``BLOCK`` are combined first, so a long array costs little
+    more for each place than a short one.
+    """
+
+    def fold(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0), combine)
+
+    def joined(blocks: Column, totals: Column) -> Column:
+        before = F.transform(totals, lambda _, i: fold(F.slice(totals, F.lit(1), i)))
+        return F.flatten(
+            F.zip_with(blocks, before, lambda block, start: F.transform(block, lambda _, i: combine(start, fold(F.slice(block, F.lit(1), i + 1)))))
+        )
+
+    def cut(all_amounts: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(all_amounts), F.lit(1)), F.lit(BLOCK))
+        return F.transform(starts, lambda start: F.slice(all_amounts, start, F.lit(BLOCK)))
+
+    return _let(amounts, lambda every: _let(cut(every), lambda blocks: _let(F.transform(blocks, fold), lambda totals: joined(blocks, totals))))
+
+
 def _matches(text: Column, pattern: str) -> Column:
-    """Places of all matches, their text and up to 100 characters before each."""
+    """Places of all matches, their text and up to two whole words before each."""
     gaps, values = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.filter(
-        F.zip_with(gaps, values, lambda gap, value: F.struct(F.length(gap).alias("gap"), F.substring(gap, -100, 100).alias("before"), value.alias("value"))),
+        F.zip_with(gaps, values, lambda gap, value: F.struct(F.length(gap).alias("gap"), F.regexp_extract(gap, LAST_WORDS, 0).alias("before"), value.alias("value"))),
         lambda x: x["value"].isNotNull(),
     )
 
-    def add(done: Column, x: Column) -> Column:
-        start = done["end"] + x["gap"]
-        end = start + F.length(x["value"])
-        one = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), x["before"].alias("before"))
-        return F.struct(end.alias("end"), F.concat(done["found"], F.array(one)).alias("found"))
+    def placed(found: Column) -> Column:
+        ends = _running(F.transform(found, lambda x: x["gap"] + F.length(x["value"])), lambda a, b: a + b)
+        start = lambda x, end: end - F.length(x["value"])
+        return F.zip_with(found, ends, lambda x, end: F.struct(start(x, end).alias("start"), end.alias("end"), x["value"].alias("value"), x["before"].alias("before")))
 
-    empty = F.array().cast(_FOUND)
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("end"), empty.alias("found")), add, lambda done: done["found"])
-    return F.when(text.rlike(_HINTS[pattern]), found).otherwise(empty) if pattern in _HINTS else found
+    found = _let(pairs, placed)
+    return F.when(text.rlike(_HINTS[pattern]), found).otherwise(F.array().cast(_FOUND)) if pattern in _HINTS else found
 
 
 def _extract(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, text_hash, spans, others): what has a form in each text, and other words with digits.
+    """(id, text_hash, spans, others): what has a form in each text, and other words with digits apart from it.
 
-    ``spans`` has ``start``, ``end``, ``kind`` (its place in ``KINDS``), ``value``
-    and ``before``.
+    Both have ``start``, ``kind`` (its place in ``KINDS``, -1 for others), ``end``,
+    ``value`` and ``before``, and are sorted.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -105,11 +138,29 @@ def _extract(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         _matches(text, IDENTIFIER).alias("others"),
     )
 
-    def checked(k: int, kind: str) -> Column:
-        good = F.filter(kind, lambda x: _valid(kind, x["value"]))
-        return F.transform(good, lambda x: F.struct(x["start"].alias("start"), F.lit(k).alias("kind"), x["end"].alias("end"), x["value"].alias("value"), x["before"].alias("before")))
+    def of_kind(k: int, places: str | Column) -> Column:
+        fields = ("end", "value", "before")
+        return F.transform(places, lambda x: F.struct(x["start"].alias("start"), F.lit(k).alias("kind"), *[x[f].alias(f) for f in fields]))
+
+    checked = [of_kind(k, F.filter(kind, lambda x: _valid(kind, x["value"]))) for k, kind in enumerate(KINDS)]
+    every = F.sort_array(F.concat(*checked, of_kind(-1, "others")))
+
+    def apart(places: Column) -> Column:
+        """Other words that no span reaches into: none before them does, and none starts within."""
+        reach = _running(F.transform(places, lambda x: F.when(x["kind"] >= 0, x["end"]).otherwise(0)), lambda a, b: F.greatest(a, b))
 
-    return found.select("id", "text_hash", F.sort_array(F.concat(*[checked(k, kind) for k, kind in enumerate(KINDS)])).alias("spans"), "others")
+        def free(x: Column, i: Column) -> Column:
+            at, following = x["places"], F.get(places, i + 1)
+            return (at["kind"] < 0) & (x["reach"] <= at["start"]) & F.coalesce(following["start"] >= at["end"], F.lit(True))
+
+        return _let(
+            F.zip_with(places, reach, lambda at, reach: F.struct(at.alias("places"), reach.alias("reach"))),
+            lambda reached: F.transform(F.filter(reached, free), lambda x: x["places"]),
+        )
+
+    return found.select("id", "text_hash", every.alias("every")).select(
+        "id", "text_hash", F.filter("every", lambda x: x["kind"] >= 0).alias("spans"), _let(F.col("every"), apart).alias("others")
+    )
 
 
 def _patterns(before: Column) -> Column:
@@ -122,27 +173,36 @@ def _patterns(before: Column) -> Column:
 
 def _occurrences(extracted: DataFrame) -> DataFrame:
     """(pattern, kind, value, telling, id, text_hash, start, end): identifiers and candidates after each pattern; candidates have no kind."""
-    telling = lambda x: F.length(F.regexp_replace(x["value"], "[^A-Za-z0-9]+", "")) >= TELLING
-    one = lambda x, kind: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.xxhash64(x["value"]).alias("value"), telling(x).alias("telling"), x["before"].alias("before"), kind.alias("kind"))
-    both = F.concat(
-        F.transform("spans", lambda x: one(x, x["kind"])),
-        F.transform(F.filter("others", lambda x: ~F.array_contains(F.col("spans.start"), x["start"])), lambda x: one(x, F.lit(None).cast("int"))),
-    )
-    return extracted.select("id", "text_hash", F.explode(both).alias("x")).select(
-        F.explode(_patterns(F.col("x.before"))).alias("pattern"), "x.kind", "x.value", "x.telling", "id", "text_hash", "x.start", "x.end"
+    found = extracted.select("id", "text_hash", F.explode(F.concat("spans", "others")).alias("x"))
+    return found.select(
+        F.explode(_patterns(F.col("x.before"))).alias("pattern"),
+        F.when(F.col("x.kind") >= 0, F.col("x.kind")).alias("kind"),
+        F.xxhash64("x.value").alias("value"),
+        (F.length(F.regexp_replace("x.value", "[^A-Za-z0-9]+", "")) >= TELLING).alias("telling"),
+        "id",
+        "text_hash",
+        "x.start",
+        "x.end",
     )
 
 
 def _pattern_totals(docs: DataFrame, patterns: DataFrame, text_col: str) -> DataFrame:
-    """(pattern, total): how often each pattern occurs in the corpus with any word after it."""
+    """(pattern, total): how often each pattern occurs in the corpus with any word after it.
+
+    Few patterns pick their places while the texts are read.  For many, all
+    places are counted before they are shuffled, so a frequent word moves
+    one row for each task.
+    """
     words = F.col("words")
     pairs = F.transform(
         F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))),
         lambda word, i: F.array(F.xxhash64(word), F.when(i > 0, F.xxhash64(F.get(words, i - 1), word))),
     )
     places = docs.select(column_words(F.lower(F.col(text_col))).alias("words")).select(F.explode(F.flatten(pairs)).alias("of_pattern"))
-    wanted = patterns.select("pattern")
-    return places.join(wanted, F.col("of_pattern") == F.col("pattern")).groupBy("pattern").agg(F.count("*").alias("total"))
+    if has_few_rows(patterns):
+        places = places.join(F.broadcast(patterns), F.col("of_pattern") == F.col("pattern"), "left_semi")
+    counts = places.groupBy("of_pattern").agg(F.count("*").alias("total"))
+    return counts.join(patterns, F.col("of_pattern") == F.col("pattern")).select("pattern", "total")
 
 
 def good_patterns(docs: DataFrame, occurrences: DataFrame, text_col: str, rule: Discovery) -> DataFrame:
@@ -218,7 +278,6 @@ def find_personal_data(docs: DataFrame, rule: Discovery = Discovery(), id_col: s
     )
     discovered = broadcast_if_small(land(discovered, "discovered"))
     spans = F.transform("spans", lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end")))
-    apart = F.filter("discovered", lambda x: ~F.exists("spans", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
     return extracted.join(discovered, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")), "left").select(
-        F.col("id").alias(id_col), spans.alias("spans"), F.coalesce(apart, F.array().cast("array<struct<start:int,kind:int,end:int>>")).alias("discovered")
+        F.col("id").alias(id_col), spans.alias("spans"), F.coalesce("discovered", F.array().cast("array<struct<start:int,kind:int,end:int>>")).alias("discovered")
     )

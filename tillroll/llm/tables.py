@@ -18,9 +18,14 @@ def land(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def has_few_rows(df: DataFrame, max_rows: int = 1_000_000) -> bool:
+    """Whether a landed table has at most ``max_rows``, of which no more are read."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Mark a landed table of narrow rows for broadcast if it has at most ``max_rows``.
 
     Larger tables are left to an ordinary join.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return F.broadcast(df) if has_few_rows(df, max_rows) else df
