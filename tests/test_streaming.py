@@ -81,6 +81,12 @@ def test_first_purchase(spark, small_dir, workdir):
     first = lines.groupBy("CustomerID").agg(F.min(F.struct("InvoiceDate", "InvoiceNo")).alias("f"))
     same(got.select("CustomerID", "first_invoice", "first_date"),
          first.select("CustomerID", F.col("f.InvoiceNo"), F.col("f.InvoiceDate")))
+    # Every row written for a customer is earlier than the ones before it.
+    emitted = {}
+    for row in spark.read.parquet(os.path.join(workdir, "out")).orderBy("batch_id").collect():
+        purchase = (row.first_date, row.first_invoice)
+        assert row.CustomerID not in emitted or purchase < emitted[row.CustomerID]
+        emitted[row.CustomerID] = purchase
 
 
 def test_line_dedup(spark, small_dir, workdir):

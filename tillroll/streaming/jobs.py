@@ -184,21 +184,37 @@ def run_late_line_drop(spark, folder, table, checkpoint, delay="2 days", files_p
 # First purchase per customer --------------------------------------------------------
 
 def first_purchases(lines: DataFrame) -> DataFrame:
-    """Streaming aggregate: each customer's earliest purchase line (date, then invoice number)."""
+    """Each customer's earliest purchase line (date, then invoice number) of these lines."""
     sales = lines.where(
         F.col("CustomerID").isNotNull() & F.col("InvoiceDate").isNotNull() & ~F.col("InvoiceNo").startswith("C")
     )
-    return sales.groupBy("CustomerID").agg(F.min(F.struct("InvoiceDate", "InvoiceNo")).alias("_first"))
+    first = F.min(F.struct("InvoiceDate", "InvoiceNo")).alias("_first")
+    return sales.groupBy("CustomerID").agg(first).select(
+        "CustomerID", F.col("_first.InvoiceNo").alias("first_invoice"), F.col("_first.InvoiceDate").alias("first_date")
+    )
+
 
+def run_first_purchase(spark, folder, table, checkpoint, files_per_batch=1) -> DataFrame:
+    """Emits a customer when first seen and again only if an earlier (late) purchase lands.
 
-def _first_out(batch: DataFrame) -> DataFrame:
-    return batch.select("CustomerID", F.col("_first.InvoiceNo").alias("first_invoice"), F.col("_first.InvoiceDate").alias("first_date"))
+    What was emitted before is the job's memory: a batch is first reduced to
+    one row for each customer, and of these only rows earlier than the
+    emitted ones are written.  A batch that is run again after a stop
+    overwrites its own rows and looks only at those of the batches before it.
+    """
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        found = first_purchases(batch)
+        if batch_id > 0:
+            emitted = spark.read.option("basePath", table).parquet(f"{table.rstrip('/')}/batch_id=*").where(F.col("batch_id") < batch_id)
+            known = emitted.groupBy("CustomerID").agg(F.min(F.struct("first_date", "first_invoice")).alias("_known"))
+            earlier = F.col("_known").isNull() | (F.struct("first_date", "first_invoice") < F.col("_known"))
+            found = found.join(known, "CustomerID", "left").where(earlier).drop("_known")
+        found.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
 
-def run_first_purchase(spark, folder, table, checkpoint, files_per_batch=1) -> DataFrame:
-    """Emits a customer when first seen and again only if an earlier (late) purchase lands."""
     lines = read_stream(spark, folder, LANDED_SCHEMA, files_per_batch)
-    run_available(_start(first_purchases(lines), table, checkpoint, "update", _first_out))
+    query = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True)
+    run_available(query.start())
     return read_latest(spark, table, ["CustomerID"])
 
 
