@@ -109,8 +109,10 @@ def _running(amounts: Column, combine: Callable[[Column, Column], Column]) -> Co
 def _matches(text: Column, pattern: str) -> Column:
     """Places of all matches, their text and up to two whole words before each."""
     gaps, values = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    # The last gap, which may be the whole text, has no match after it.
+    before = lambda gap, value: F.when(value.isNotNull(), F.regexp_extract(gap, LAST_WORDS, 0)).alias("before")
     pairs = F.filter(
-        F.zip_with(gaps, values, lambda gap, value: F.struct(F.length(gap).alias("gap"), F.regexp_extract(gap, LAST_WORDS, 0).alias("before"), value.alias("value"))),
+        F.zip_with(gaps, values, lambda gap, value: F.struct(F.length(gap).alias("gap"), before(gap, value), value.alias("value"))),
         lambda x: x["value"].isNotNull(),
     )
 
