@@ -65,6 +65,10 @@ def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame
     return sales.monthly_revenue_restatement(read_lines(spark, data_dir))
 
 
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.revenue_change_drivers(read_lines(spark, data_dir))
+
+
 def revenue_rollup_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.revenue_rollup_country_month(read_lines(spark, data_dir))
 
@@ -185,6 +189,14 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_abc_classes(read_lines(spark, data_dir))
 
 
+def category_sales_report(spark: SparkSession, data_dir: str, store_root: str = None) -> DataFrame:
+    """Write the report to its collection ``category_sales`` and return it."""
+    report = catalog.category_sales_report(read_lines(spark, data_dir), read_table(spark, data_dir, "product_catalog"))
+    target = _store(spark, store_root)
+    store.write_collection(report, target, "category_sales", "overwrite")
+    return store.read_collection(spark, target, "category_sales", report.schema)
+
+
 def price_in_force_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.price_in_force_breaks(read_lines(spark, data_dir), read_table(spark, data_dir, "product_catalog"))
 

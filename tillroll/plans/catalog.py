@@ -1,8 +1,11 @@
 """Sales against the product catalogue: list prices and when they were in force."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import month_start
+from tillroll.functions.money import subtotal, to_money
+
 
 def price_periods(catalog: DataFrame) -> DataFrame:
     """When each list price of a product was in force: StockCode, valid_from, valid_until, price.
@@ -63,3 +66,37 @@ def price_in_force_breaks(lines: DataFrame, catalog: DataFrame) -> DataFrame:
             F.col("_other.valid_until").alias("charged_until"),
         )
     )
+
+
+def category_sales_report(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each month's sales per product category, and how far the prices charged lay below list price.
+
+    A line takes the category and list price of the product's entry that
+    was valid at the time.  A product's few entries travel as one array, so
+    each line meets one catalogue row however often the entry changed.
+    """
+    entries = catalog.groupBy("StockCode", "valid_from").agg(F.max_by(F.struct("Category", "ListPrice"), "catalog_id").alias("entry"))
+    entries = entries.groupBy("StockCode").agg(F.array_sort(F.collect_list(F.struct("valid_from", "entry"))).alias("entries"))
+    valid = F.filter("entries", lambda x: x["valid_from"] <= F.col("InvoiceDate"))
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0).cast("decimal(38,3)"))
+
+    revenue, list_value = subtotal(), subtotal("Quantity", F.col("_entry.ListPrice"))
+    report = (
+        lines.where(F.col("InvoiceDate").isNotNull())
+        .join(entries, "StockCode", "left")
+        .withColumn("_entry", F.try_element_at(valid, F.lit(-1))["entry"])
+        .groupBy(month_start(F.col("InvoiceDate")).alias("month"), F.col("_entry.Category").alias("Category"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.coalesce(F.sum("Quantity"), F.lit(0)).alias("units"),
+            total(revenue).alias("_revenue"),
+            total(F.when(list_value.isNotNull(), revenue)).alias("_listed"),
+            total(F.when(revenue.isNotNull(), list_value)).alias("_list"),
+        )
+    )
+    money = {"revenue": "_revenue", "listed_revenue": "_listed", "list_value": "_list"}
+    return report.select("month", "Category", "lines", "units", *[to_money(F.col(c)).alias(name) for name, c in money.items()]).withColumn(
+        "discount", 1 - F.try_divide("listed_revenue", "list_value")
+    )

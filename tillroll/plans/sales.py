@@ -47,6 +47,45 @@ def monthly_revenue_restatement(lines: DataFrame) -> DataFrame:
     )
 
 
+def revenue_change_drivers(lines: DataFrame) -> DataFrame:
+    """Each month's change in revenue, explained by units, prices, and products that came or went.
+
+    Products sold in both months change revenue by their units, at the old
+    price per unit, and by their price, for the new units.  Each product's
+    month counts once for itself and once as the month before the next, so
+    two months meet in one aggregation instead of a join.
+    """
+    known = [F.col(c).isNotNull() for c in ("StockCode", "InvoiceDate", "Quantity", "UnitPrice")]
+    monthly = (
+        lines.where(known[0] & known[1] & known[2] & known[3])
+        .groupBy("StockCode", month_start(F.col("InvoiceDate")).alias("_month"))
+        .agg(F.sum("Quantity").alias("_units"), F.sum(subtotal()).alias("_money"))
+    )
+    sides = F.explode(
+        F.array(
+            F.struct(F.col("_month").alias("month"), F.col("_units").alias("u"), F.col("_money").alias("r"), F.lit(None).alias("u0"), F.lit(None).alias("r0")),
+            F.struct(F.add_months("_month", 1).alias("month"), F.lit(None).alias("u"), F.lit(None).alias("r"), F.col("_units").alias("u0"), F.col("_money").alias("r0")),
+        )
+    )
+    pairs = monthly.select("StockCode", sides.alias("_side")).select("StockCode", "_side.*").groupBy("StockCode", "month")
+    pairs = pairs.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("u", "r", "u0", "r0")])
+
+    both, change = (F.col("u") > 0) & (F.col("u0") > 0), to_money(F.col("r") - F.col("r0"))
+    old_price = F.try_divide(to_money(F.col("r0")), F.col("u0"))
+    effects = {
+        "volume_effect": F.when(both, (F.col("u") - F.col("u0")) * old_price),
+        "price_effect": F.when(both, to_money(F.col("r")) - F.col("u") * old_price),
+        "new_effect": F.when(F.col("u0") <= 0, change),
+        "lost_effect": F.when(~both & (F.col("u0") > 0), change),
+    }
+    sums = {"revenue": to_money(F.sum("r")), "previous_revenue": to_money(F.sum("r0"))} | {k: F.sum(v) for k, v in effects.items()}
+    found = pairs.groupBy("month").agg(*[value.alias(name) for name, value in sums.items()])
+    # Months without lines have a row too.
+    span = monthly.agg(F.min("_month").alias("first"), F.max("_month").alias("last")).where("first is not null")
+    months = span.select(F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
+    return months.join(found, "month", "left").fillna(0.0).select("month", *sums)
+
+
 def revenue_rollup_country_month(lines: DataFrame) -> DataFrame:
     """Revenue by (country, month), per country and in total, in one rollup.
 
