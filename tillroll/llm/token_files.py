@@ -55,23 +55,23 @@ class WordEncoder:
             return self._encode(words)
         return [ids[i:j].tobytes() for i, j in zip([0, *ends], ends)]
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: set[bytes]) -> None:
         """Remember new words; full stops and commas after letters are tokens of their own."""
         cores, ended, rest = set(), [], set()
         for word in words:
             core = word.rstrip(b".,")
             # Lower-casing may add marks, which join the punctuation after them.
-            if core.isalpha() if core.isascii() else core.decode().lower().isalpha():
+            if core.isalpha() or (not core.isascii() and core.decode().lower().isalpha()):
                 cores.add(core)
                 if len(core) < len(word):
                     ended.append((word, core, word[len(core) :]))
                     rest.add(ended[-1][2])
             else:
                 rest.add(word)
-        cores = [x for x in cores if x not in self.ids]
+        cores = cores.difference(self.ids)
         for tokenizer, some in ((self.plain, [x for x in cores if x.isascii()]), (self.tokenizer, [x for x in cores if not x.isascii()])):
             self.ids.update(zip(some, self._encode_letters([x.decode() for x in some], tokenizer)))
-        rest = [x for x in rest if x not in self.ids]
+        rest = list(rest.difference(self.ids))
         self.ids.update(zip(rest, self._encode([x.decode() for x in rest])))
         self.ids.update((word, self.ids[core] + self.ids[end]) for word, core, end in ended)
 
@@ -80,7 +80,7 @@ class WordEncoder:
         if len(self.ids) > WORDS_KEPT:
             self.ids.clear()
         split = [None if b"<|" in text else text.lower().split() for text in texts]
-        self._learn([x for x in set().union(*filter(None, split)) if x not in self.ids])
+        self._learn(set().union(*filter(None, split)).difference(self.ids))
         return [
             self._encode([text.decode()])[0] if words is None else b"".join(map(self.ids.__getitem__, words))
             for text, words in zip(texts, split)
