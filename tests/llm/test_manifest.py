@@ -3,6 +3,7 @@
 from collections import defaultdict
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made import documents
@@ -58,6 +59,15 @@ def test_trees_of_several_blocks(spark):
     assert_manifest(rows, build_manifest(docs, docs.columns))
 
 
+@pytest.mark.parametrize("rows", [[(1, "a", "x")], [(1, "a", "x"), (2, "a", None)], [(1, "a", "x"), (1, None, "y")]])
+def test_lone_leaves_and_groups(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = build_manifest(docs, docs.columns)
+    if len({row[0] for row in rows}) == len(rows):
+        assert_manifest(rows, found)
+    assert len({row.root for row in found.collect()}) == 1
+
+
 def test_altered_rows_do_not_verify(spark):
     docs = documents(spark).withColumn("seen", F.when(F.col("doc_id") % 3 == 0, F.concat("text", F.lit("!"))).otherwise(F.col("text")))
     checked = verify_rows(docs, ["doc_id", "source", "text"], {"text": "seen"}).join(docs.select("doc_id", "text", "seen"), "doc_id")

@@ -108,9 +108,9 @@ def _climb(nodes: DataFrame) -> DataFrame:
 
 
 def _steps(nodes: DataFrame) -> list[DataFrame]:
-    """The nodes of every step from the leaves to one node for each tree."""
+    """The nodes of every step from the leaves to one node for each tree; a lone leaf is its own tree's top."""
     steps, most = [nodes], nodes.agg(F.max("total")).first()[0] or 0
-    while most > 1:
+    while most > 1 or len(steps) == 1:
         steps.append(land(_climb(steps[-1]), "manifest-nodes"))
         most = -(-most // BLOCK)
     return steps
