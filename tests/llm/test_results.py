@@ -299,6 +299,36 @@ def test_neighbouring_notices_both_name_their_license(spark):
     assert rows == {0: ["cc-by", "mit"], 1: ["cc-by-nc"], 2: ["gpl-3"]}
 
 
+def test_sibling_licenses_are_told_apart(spark):
+    gnu = (
+        "This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1}General Public License "
+        "as published by the Free Software Foundation; either version {2} of the License, or (at your option) any later version. "
+        "You should have received a copy of the GNU {1}General Public License along with this {0}."
+    )
+    creative = "This work is licensed under a Creative Commons Attribution{} License."
+    headers = {
+        "gpl-2": gnu.format("program", "", "2"),
+        "gpl-3": gnu.format("program", "", "3"),
+        "lgpl-2.1": gnu.format("library", "Lesser ", "2.1"),
+        "lgpl-3": gnu.format("library", "Lesser ", "3"),
+        "agpl-3": gnu.format("program", "Affero ", "3"),
+        "cc-by": creative.format(" 4.0 International"),
+        "cc-by-sa": creative.format("-ShareAlike 4.0 International"),
+        "cc-by-nd": creative.format("-NoDerivatives 4.0 International"),
+        "cc-by-nc-nd": creative.format("-NonCommercial-NoDerivs 3.0 Unported"),
+        "cc-by-nc-sa": creative.format("-NonCommercial-ShareAlike 4.0 International"),
+    }
+    wanted = [{label} for label in headers] + [{a, b} for a in headers for b in headers if a != b]
+    found = [headers[a] for a in headers] + [f"{headers[a]}\n{headers[b]}" for a in headers for b in headers if a != b]
+    rows = {r.doc_id: set(r.labels) for r in license_scan.scan_licenses(documents(spark, found)).collect()}
+    assert [rows[i] for i in range(len(found))] == wanted
+
+
+def test_every_notice_has_its_own_label(spark):
+    rows = {r.doc_id: r.labels for r in license_scan.scan_licenses(documents(spark, [text for _, text in license_scan.NOTICES])).collect()}
+    assert [rows[i] for i in range(len(rows))] == [[label] for label, _ in license_scan.NOTICES]
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     tables = [spark.read.parquet(os.path.join(data_root, "sf0.01", f"{name}.parquet")) for name in ("documents", "labels")]
     rows = quality_classifier.score_documents(*tables).join(tables[1], "doc_id").where("held_out").select("score", "quality").collect()

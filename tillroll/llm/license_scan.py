@@ -17,6 +17,7 @@ compared with each other, so nothing but word counts is shuffled.
 """
 
 import math
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -37,22 +38,44 @@ PHRASES = [
 
 #: Opening sentences of common license notices.
 NOTICES = [
+    ("agpl-3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
     ("apache-2", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("bsl-1", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the Software) to use, reproduce, display, distribute, execute, and transmit the Software"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License"),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License"),
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("epl-2", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at"),
+    ("gfdl", "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License"),
     ("gpl-2", "This work is licensed under the GNU General Public License, version 2"),
     ("gpl-2", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version"),
     ("gpl-3", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl-3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("lgpl-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version"),
     ("lgpl-3", "This work is licensed under the GNU Lesser General Public License, version 3"),
+    ("lgpl-3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("zlib", "This software is provided as-is, without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software"),
 ]
 
+#: The public licenses of GNU and Creative Commons, whose notices differ in
+#: little but the name, as words separated by spaces.  The version of a GNU
+#: license stands at most twelve words after its name.
+GNU_NAME = re.compile(
+    rb"(?<= )(gnu (?:(lesser|library|affero) )?general public license )(?:(?:(?!gnu )[^ ]+ ){0,12}?v(?:ersion )?([23]) (?:(1) )?)?"
+)
+CC_NAME = re.compile(rb"(?<= )(creative commons attribution ((?:(?:non ?commercial|no ?deriv(?:ative)?s|share ?alike) )*))")
+CC_TERMS = [("-nc", b"commercial"), ("-nd", b"deriv"), ("-sa", b"share")]
+
 
 class Notice(NamedTuple):
     """A notice's distinct words, rarest first, how many a match needs, and its length in words."""
@@ -168,24 +191,58 @@ def matching_blocks(words: list[bytes], known: set[bytes], by_rare_word: dict[by
     return sorted(found)
 
 
-def best_labels(blocks: list[Block]) -> set[str]:
-    """Labels of the blocks whose words no better block explains.
+class Name(NamedTuple):
+    """A license's name spelled out in a text."""
 
-    Notices of related licenses have most words in common; the one that
-    shares most with the text names it.  Notices that merely stand near each
-    other match different words, and each names its license.
+    family: str
+    label: str
+    first_word: int
+    last_word: int
+
+
+def license_names(words: list[bytes]) -> list[Name]:
+    """Every GNU and Creative Commons license that a text names, labelled with its version or terms."""
+    text = b" %b " % b" ".join(words)
+    names = []
+    for family, pattern in (("gpl", GNU_NAME), ("cc-by", CC_NAME)):
+        word = end = 0
+        for found in pattern.finditer(text):
+            word, end = word + text.count(b" ", end, found.start()), found.start()
+            if family == "gpl":
+                kind, version, minor = found.group(2, 3, 4)
+                label = {None: "gpl", b"affero": "agpl"}.get(kind, "lgpl")
+                label += (f"-{version.decode()}" if version else "") + (f".{minor.decode()}" if minor else "")
+            else:
+                label = family + "".join(suffix for suffix, term in CC_TERMS if term in found[2])
+            names.append(Name(family, label, word - 1, word - 2 + found[1].count(b" ")))
+    return names
+
+
+def best_labels(blocks: list[Block], words: list[bytes]) -> set[str]:
+    """The licenses that the blocks of a text name.
+
+    Notices of sibling licenses match each other's texts.  Where a block
+    meets a name that tells them apart, the name counts.  Any other block is
+    labelled like its notice, unless a better block explains its words.
+    Notices that merely stand near each other match different words, and
+    each names its license.
     """
+    names = license_names(words) if blocks else []
     ordered = sorted(blocks, key=lambda x: x.first_word)
     starts = [x.first_word for x in ordered]
     longest = max((x.last_word - x.first_word for x in blocks), default=0)
     best = set()
     for x in ordered:
+        if spelled := {n.label for n in names if n.family in x.label and n.first_word <= x.last_word and x.first_word <= n.last_word}:
+            best |= spelled
+            continue
         # Only these can overlap it, however many blocks a long text has.
         near = ordered[bisect_left(starts, x.first_word - longest) : bisect_right(starts, x.last_word)]
         better = [y for y in near if (y.shared, y.containment) > (x.shared, x.containment)]
         if all(2 * len(set(x.places).intersection(y.places)) <= len(x.places) for y in better):
             best.add(x.label)
-    return best
+    # A notice may repeat the name of a GNU license without its version.
+    return {x for x in best if not (x.endswith("gpl") and any(y.startswith(f"{x}-") for y in best))}
 
 
 def phrase_places(words: list[bytes], known: set[bytes], phrases: list[tuple[str, list[bytes]]]) -> list[dict]:
@@ -230,10 +287,12 @@ def scan_licenses(
     ``blocks`` (``label``, ``first_word``, ``last_word``, ``shared`` words and
     ``containment`` of the blocks that hold at least ``threshold`` of a
     notice's words, see ``matching_blocks``) and ``labels`` (sorted and distinct, of the phrases and
-    of the best matching blocks).
+    of the best matching blocks, see ``best_labels``).
 
     Words are runs of letters, digits and non-ASCII characters with A-Z in
-    lower case.  A null or empty text has none and matches nothing.
+    lower case.  A null or empty text has none and matches nothing; a very
+    long one is scanned whole, in time in proportion to its length.  An
+    empty table gives an empty result.
     Repeated rows are each scanned; other columns are ignored.  ``notices``
     and ``phrases`` are short lists of (label, text) that fit in every task.
     """
@@ -257,7 +316,7 @@ def scan_licenses(
                 places.append(phrase_places(words, known, phrases))
                 found = matching_blocks(words, known, by_rare_word)
                 blocks.append([dict(zip(block.names, x)) for x in found])
-                labels.append(sorted(best_labels(found) | {x["label"] for x in places[-1]}))
+                labels.append(sorted(best_labels(found, words) | {x["label"] for x in places[-1]}))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
