@@ -1,7 +1,8 @@
 """Invoice lines as JSON documents: encoding lines, and reading stored documents back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.operators.spread import spread_small_input
 from tillroll.schema import LINE_FIELDS
@@ -13,24 +14,29 @@ DOCUMENT_JSON_OPTIONS = {
 }
 
 
-def to_documents(df: DataFrame, fields=None) -> DataFrame:
-    """Encode each row as one JSON document (column ``document``).
+def document_json(df: DataFrame, names) -> Column:
+    """The named columns of ``df`` as one JSON object.
 
     Nulls are written explicitly, floating-point values are rounded to 10
     decimals and NaN becomes null, times are ``yyyy-MM-ddTHH:mm:ss.SSS``
-    text.  ``fields`` picks and orders the columns (all by default).
+    text.
     """
-    from pyspark.sql import types as T
-
-    kinds = dict((f.name, f.dataType) for f in df.schema.fields)
-    names = list(fields) if fields is not None else list(df.columns)
+    kinds = {f.name: f.dataType for f in df.schema.fields}
 
     def encoded(name):
         if isinstance(kinds[name], (T.DoubleType, T.FloatType)):
             return F.round(F.nanvl(F.col(name).cast("double"), F.lit(None).cast("double")), 10).alias(name)
         return F.col(name)
 
-    return df.select(F.to_json(F.struct(*[encoded(n) for n in names]), DOCUMENT_JSON_OPTIONS).alias("document"))
+    return F.to_json(F.struct(*[encoded(n) for n in names]), DOCUMENT_JSON_OPTIONS)
+
+
+def to_documents(df: DataFrame, fields=None) -> DataFrame:
+    """Encode each row as one JSON document (column ``document``), see ``document_json``.
+
+    ``fields`` picks and orders the columns (all by default).
+    """
+    return df.select(document_json(df, df.columns if fields is None else fields).alias("document"))
 
 
 def lines_to_documents(lines: DataFrame) -> DataFrame:
