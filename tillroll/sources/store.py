@@ -98,6 +98,16 @@ def commit_version(spark: SparkSession, version: Version, note: str = "") -> Non
     fs.create(marker, False).close()
 
 
+def erase_replaced(spark: SparkSession, store: CollectionStore, collection: str) -> None:
+    """Overwrite the rows that the present version of a file collection has replaced with an empty version.
+
+    Until then they stay on disk for those who still read them.
+    """
+    present = present_version(spark, store, collection)
+    if present:
+        write_version(read_version(spark, store, present).limit(0), store, collection)
+
+
 def write_collection(df: DataFrame, store: CollectionStore, collection: str, mode: str = "error", note: str = "") -> None:
     """Write ``df`` to a named collection under a Spark save mode.
 
