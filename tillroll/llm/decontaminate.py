@@ -106,13 +106,14 @@ def find_passages(
     The items are the query set and all documents are searched: each text
     is scanned once by one Aho-Corasick automaton over all items.  Should
     the items hold more than about ``block`` windows, they are taken in
-    blocks of that size with one automaton each, so that memory stays
-    bounded whatever the size of the benchmark.
+    blocks of that size, and the texts are searched for one block after the
+    other.  So the driver and every task hold one automaton at a time,
+    whatever the size of the benchmark.  A very long text is searched whole,
+    in time in proportion to its length; an empty table gives an empty result.
     """
     spark = docs.sparkSession
     rows = items.select(F.coalesce(F.col(item_id_col).cast("string"), F.lit("null")), F.coalesce(F.col(item_text_col), F.lit("")))
-    blocks = list(window_blocks(((r[0], r[1].encode()) for r in rows.toLocalIterator()), window, block)) or [{}]
-    shared = [(uuid.uuid4().hex, spark.sparkContext.broadcast(x)) for x in blocks]
+    blocks = window_blocks(((r[0], r[1].encode()) for r in rows.toLocalIterator()), window, block)
 
     def search(batches: Iterator[pa.RecordBatch], of, last: bool) -> Iterator[pa.RecordBatch]:
         machine = _automaton(*of)
@@ -142,10 +143,15 @@ def find_passages(
     id_type = docs.schema[id_col].dataType.simpleString()
     found_type = "array<struct<item:string,first_word:int,last_word:int>>"
     out = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(None).cast(found_type).alias("found"))
-    for of in shared[:-1]:
-        out = out.mapInArrow(lambda batches, of=of: search(batches, of, False), f"id {id_type}, text string, found {found_type}")
+    current = next(blocks, {})
+    for following in blocks:
+        of = (uuid.uuid4().hex, spark.sparkContext.broadcast(current))
+        out = land(out.mapInArrow(lambda batches, of=of: search(batches, of, False), f"id {id_type}, text string, found {found_type}"), "searched")
+        of[1].destroy()
+        current = following
+    of = (uuid.uuid4().hex, spark.sparkContext.broadcast(current))
     out = out.mapInArrow(
-        lambda batches: search(batches, shared[-1], True),
+        lambda batches: search(batches, of, True),
         f"id {id_type}, n_words bigint, items array<string>, spans array<struct<start:int,end:int,words:int>>",
     )
     return out.withColumnRenamed("id", id_col)
