@@ -35,6 +35,8 @@ ROWS, COORDINATES, MATCHES = 3, 48, 6
 #: A sketch keeps one byte of each MinHash value; linked sets agree in fewer
 #: than this many bytes about once in 100,000 pairs.
 SKETCH_MATCHES = 84
+#: Texts of posted classes that one task compares, in bytes, and the least number of tasks to spread them over.
+PART_BYTES, MIN_PARTS = 32_000_000, 512
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 1 << 31, ROWS * COORDINATES, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
@@ -202,13 +204,19 @@ def _all_pairs(postings: DataFrame, classes: DataFrame, texts: DataFrame, block:
     blocks two by two: sketches first, then the sets of those that agree.
     A pair that shares several lists is compared in the first of them
     alone, and a task leaves out links between components that its earlier
-    links connect.
+    links connect.  Short lists share a task, as many as fit in about
+    ``PART_BYTES`` of texts.
     """
     id_type = postings.schema["id"].dataType.simpleString()
+    postings = land(postings, "open-postings")
     sizes = postings.groupBy(F.col("place").alias("of_place")).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     open_ids = postings.select(F.col("id").alias("open_id")).distinct()
-    sets = _shingle_sets(texts.join(open_ids, F.col("id") == F.col("open_id"), "left_semi"))
+    open_texts = texts.join(open_ids, F.col("id") == F.col("open_id"), "left_semi")
+    sets = _shingle_sets(open_texts)
+    # A set takes about as many bytes as its text, and goes along with each posting.
+    sent = postings.join(open_texts.select(F.col("id").alias("text_id"), F.octet_length("text").alias("bytes")), F.col("id") == F.col("text_id"))
+    parts = max(MIN_PARTS, (sent.agg(F.sum("bytes")).first()[0] or 0) // PART_BYTES)
     rows = (
         postings.join(sizes, F.col("place") == F.col("of_place"))
         .withColumn("own", own)
@@ -216,7 +224,7 @@ def _all_pairs(postings: DataFrame, classes: DataFrame, texts: DataFrame, block:
         .select("place", "coordinate", "listed", "id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
         .join(classes.select(F.col("id").alias("class_id"), "places", "sketch"), F.col("id") == F.col("class_id"))
         .join(sets, F.col("id") == F.col("set_id"))
-        .withColumn("part", F.pmod(F.xxhash64("place"), F.lit(512)))
+        .withColumn("part", F.pmod(F.xxhash64("place"), F.lit(parts)))
         .select("part", "i", "j", "place", "coordinate", "listed", "id", "component", "places", "sketch", "shingles")
     )
 
