@@ -4,6 +4,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.neighbours import nearest_items
 from tillroll.operators.pairs import pair_counts
 from tillroll.session import ensure_checkpoint_dir
 
@@ -59,22 +60,9 @@ def product_similarity_top10(lines: DataFrame, k: int = 10) -> DataFrame:
     bought = lines.where(
         F.col("StockCode").isNotNull() & F.col("CustomerID").isNotNull() & (F.col("Quantity") > 0)
     ).select("CustomerID", "StockCode")
-    common = pair_counts(bought, "CustomerID", "StockCode")
-    buyers = bought.distinct().groupBy("StockCode").agg(F.count("*").alias("n"))
-    both = common.select(F.col("item_a").alias("a"), F.col("item_b").alias("b"), "baskets").unionByName(
-        common.select(F.col("item_b").alias("a"), F.col("item_a").alias("b"), "baskets")
-    )
-    na = buyers.select(F.col("StockCode").alias("a"), F.col("n").alias("na"))
-    nb = buyers.select(F.col("StockCode").alias("b"), F.col("n").alias("nb"))
-    scored = both.join(na, "a").join(nb, "b").select(
-        "a",
-        "b",
-        (F.col("baskets") / F.sqrt(F.col("na") * F.col("nb"))).alias("similarity"),
-        ((F.col("baskets") * F.col("baskets")).cast("double") / (F.col("na") * F.col("nb")).cast("double")).alias("_key"),
-    )
-    w = Window.partitionBy("a").orderBy(F.col("_key").desc(), F.col("b").asc())
-    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select(F.col("a").alias("StockCode"), F.col("b").alias("other"), "similarity", F.col("rank").cast("int"))
+    near = nearest_items(bought, "CustomerID", "StockCode", k)
+    similarity = F.col("common") / F.sqrt(F.col("item_baskets") * F.col("other_baskets"))
+    return near.select(F.col("item").alias("StockCode"), "other", similarity.alias("similarity"), F.col("rank").cast("int"))
 
 
 def product_copurchase_communities(lines: DataFrame, min_invoices: int = 10, iterations: int = 10) -> DataFrame:
