@@ -1,6 +1,7 @@
 """Basket operators against brute force on small made-up baskets."""
 
 import itertools
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -126,3 +127,17 @@ def test_block_counter_sparse_path(monkeypatch):
         for a, c in itertools.combinations(sorted(items), 2):
             expected[(a, c)] += 1
     assert dict(zip(zip(got.item_a, got.item_b), got.baskets)) == dict(expected)
+
+
+def test_blocks_are_bounded_by_their_pairs(spark, monkeypatch):
+    """Few entries can have many pairs: 40 baskets of 30 items have 1,200 entries and 17,400 pairs."""
+    import tillroll.operators.pairs as pairs
+
+    rows = [(f"B{b}", f"I{k:02d}") for b in range(40) for k in range(30)]
+    entries = spark.createDataFrame(rows, "basket string, item string")
+    whole = pair_counts(entries, "basket", "item")
+    monkeypatch.setattr(pairs, "_MERGE_AT", 1_000)
+    parted = pair_counts(entries, "basket", "item")
+    assert parted.count() == whole.count() == 435 and {r.baskets for r in parted.collect()} == {40}
+    blocks = [int(n) for n in re.findall(r"pmod\(xxhash64\(basket[^)]*\), (\d+)\)", parted._jdf.queryExecution().toString())]
+    assert blocks and min(blocks) >= 18

@@ -23,7 +23,7 @@ _PAIR_SCHEMA = T.StructType(
     ]
 )
 
-# Pairs held in memory before they are merged into counts.
+# Pairs held in memory before they are merged into counts, and pairs of one block.
 _MERGE_AT = 4_000_000
 # Up to this many item pairs per block, counts go to a dense table (bincount)
 # instead of being sorted (4,000 items: a 128 MB table of int64 counts).
@@ -49,16 +49,20 @@ def _count_block(pdf: pd.DataFrame) -> pd.DataFrame:
     keys, counts, pending, held = np.empty(0, np.int64), np.empty(0, np.int64), [], 0
     dense = np.zeros(int(p * p), np.int64) if p * p <= _DENSE_PAIRS else None
 
-    def add(codes):
+    def merge():
         nonlocal keys, counts, pending, held
-        if dense is not None:
-            dense[:] += np.bincount(codes, minlength=dense.size)
-            return
+        if dense is None:
+            keys, counts = _merge(keys, counts, pending)
+        else:
+            dense[:] += np.bincount(np.concatenate(pending), minlength=dense.size)
+        pending, held = [], 0
+
+    def add(codes):
+        nonlocal held
         pending.append(codes)
         held += codes.size
         if held >= _MERGE_AT:
-            keys, counts = _merge(keys, counts, pending)
-            pending, held = [], 0
+            merge()
 
     # Baskets of equal size are handled together: their items form a matrix
     # whose column pairs (i < j) are the pairs of every basket at once.
@@ -81,11 +85,11 @@ def _count_block(pdf: pd.DataFrame) -> pd.DataFrame:
         for r in range(0, len(rows), step):
             block = mat[r:r + step]
             add((block[:, i] * p + block[:, j]).ravel())
+    if pending:
+        merge()
     if dense is not None:
         keys = np.flatnonzero(dense).astype(np.int64)
         counts = dense[keys]
-    elif pending:
-        keys, counts = _merge(keys, counts, pending)
     return pd.DataFrame({"item_a": labels[keys // p], "item_b": labels[keys % p], "baskets": counts})
 
 
@@ -100,14 +104,17 @@ def pair_counts(entries: DataFrame, basket: str, item: str, min_baskets: int = 1
     known = entries.select(F.col(basket).alias("basket"), F.col(item).alias("item")).where(
         F.col("basket").isNotNull() & F.col("item").isNotNull()
     )
-    # Blocks are sized from the row count before de-duplication: a scan
-    # without a shuffle, and an upper bound of the distinct entries.
-    n = known.count()
+    # Blocks are sized by their entries and by their pairs, which take the
+    # memory: both from the rows of each basket before de-duplication, an
+    # upper bound that needs no shuffle of the rows.
+    size = F.col("count")
+    n, pairs = known.groupBy("basket").count().agg(F.sum(size), F.sum(size.cast("double") * (size - 1) / 2)).first()
+    n, pairs = n or 0, int(pairs or 0)
     distinct = known.distinct()
     if min_baskets > 1:
         frequent = distinct.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
         distinct = distinct.join(frequent, "item", "left_semi")
-    blocks = max(1, -(-n // block_entries), min(distinct.sparkSession.sparkContext.defaultParallelism, -(-n // 10_000)))
+    blocks = max(1, -(-n // block_entries), -(-pairs // _MERGE_AT), min(distinct.sparkSession.sparkContext.defaultParallelism, -(-n // 10_000)))
     blocked = distinct.withColumn("_block", F.pmod(F.xxhash64("basket"), F.lit(blocks)))
     partial = blocked.groupBy("_block").applyInPandas(lambda pdf: _count_block(pdf), _PAIR_SCHEMA)
     return (
