@@ -81,9 +81,8 @@ def product_copurchase_communities(lines: DataFrame, min_invoices: int = 10, ite
     """
     ensure_checkpoint_dir(lines.sparkSession)
     edges = product_pair_cooccurrence(lines, min_invoices)
-    und = edges.select(F.col("stock_a").alias("src"), F.col("stock_b").alias("dst"), F.col("invoices").alias("w")).unionByName(
-        edges.select(F.col("stock_b").alias("src"), F.col("stock_a").alias("dst"), F.col("invoices").alias("w"))
-    ).checkpoint()
+    ways = [F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in (("stock_a", "stock_b"), ("stock_b", "stock_a"))]
+    und = edges.select(F.inline(F.array(*ways)), F.col("invoices").alias("w")).checkpoint()
     nodes = sale_basket_entries(lines).select("StockCode").distinct()
     labels = nodes.select(F.col("StockCode").alias("node"), F.col("StockCode").alias("label")).checkpoint()
     self_weight = und.groupBy("src").agg(F.max("w").alias("w")).select(F.col("src").alias("node"), "w")
