@@ -1,5 +1,6 @@
 """Rewrite stored line documents into one form, so that readers no longer meet mixed keys and value types."""
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +15,17 @@ def _is_line_field(key: Column) -> Column:
     return F.lower(key).isin(_FOLDED)
 
 
-def _field_values(body: Column) -> Column:
-    """The values of the eight line fields in a body with the agreed keys; null where the key is missing.
+def _fields(body: Column) -> Column:
+    """The eight line fields of a body with the agreed keys, as JSON values."""
+    return F.from_json(body, "struct<" + ", ".join(f"`{field}`: variant" for field in LINE_FIELDS) + ">")
+
+
+def _field_values(variants: Column) -> Column:
+    """The values of ``_fields``; null where the key is missing.
 
     A number stands as a double, so its spelling makes no difference, and a
     text keeps its quotes, which tell it from a number.
     """
-    variants = F.from_json(body, "struct<" + ", ".join(f"`{field}`: variant" for field in LINE_FIELDS) + ">")
 
     def plain(value: Column) -> Column:
         number = F.when(~F.schema_of_variant(value).isin("STRING", "VOID", "BOOLEAN"), F.try_variant_get(value, "$", "double"))
@@ -50,7 +55,9 @@ def migrate_documents(docs: DataFrame) -> DataFrame:
     )
     migrated = classified.withColumn("_new", F.when(F.col("reason").isNull(), merged))
     one_key_each = F.size(F.filter(F.json_object_keys(body), _is_line_field)) == len(LINE_FIELDS)
-    same = one_key_each & (_field_values(body) == _field_values(F.col("_new")))
+    # Both bodies are parsed in a step of their own, so once and not for each field.
+    migrated = migrated.withColumns({"_one_each": one_key_each, "_was": _fields(body), "_is": _fields(F.col("_new"))})
+    same = F.col("_one_each") & (_field_values(F.col("_was")) == _field_values(F.col("_is")))
     return migrated.select(
         *[F.coalesce("_new", "body").alias("body") if c == "body" else F.col(c) for c in docs.columns],
         F.when(F.col("_new").isNotNull(), ~same).alias("rewritten"),
@@ -71,7 +78,17 @@ def migrate_collection(
     """
     docs = read_collection(spark, store, collection)
     docs = docs.drop("rewritten")
-    migrated = migrate_documents(docs)
+    # Kept on the executors' disks, so that both tables come from one pass over the documents.
+    migrated = migrate_documents(docs).persist(StorageLevel.DISK_ONLY)
+    try:
+        return _replace_both(spark, store, collection, staging_root, quarantine_collection, migrated)
+    finally:
+        migrated.unpersist()
+
+
+def _replace_both(
+    spark: SparkSession, store: CollectionStore, collection: str, staging_root: str, quarantine_collection: str, migrated: DataFrame
+) -> DataFrame:
     rejected = migrated.where(F.col("reason").isNotNull()).drop("rewritten")
     if present_version(spark, store, quarantine_collection):
         earlier = read_collection(spark, store, quarantine_collection, rejected.schema)
