@@ -1,10 +1,12 @@
 """Physical plans of the published reports: one pruned scan, few shuffles, no Python."""
 
+import datetime as dt
 import re
 
 import pytest
 
-from tillroll.plans import reports
+from tillroll.plans import quality, reports
+from tillroll.schema import LANDED_SCHEMA
 from tillroll.sources.tables import read_lines
 
 # Shuffles each report needs: one per aggregation, one for a global sort,
@@ -52,3 +54,19 @@ def test_filters_reach_the_scan(spark, small_dir):
 
     plan = plan_text(sales.monthly_revenue(read_lines(spark, small_dir)))
     assert re.search(r"PushedFilters: \[IsNotNull\(InvoiceDate\)\]", plan)
+
+
+@pytest.mark.parametrize("job", [quality.distinct_lines, quality.exact_duplicate_lines])
+def test_equal_lines_are_grouped_only_after_the_shuffle(spark, small_dir, job):
+    """A scan task passes its lines on and never keeps them all in a hash table."""
+    plan = plan_text(job(read_lines(spark, small_dir)))
+    grouped, scanned = plan.split("Exchange hashpartitioning")
+    assert "HashAggregate" in grouped and "HashAggregate" not in scanned
+
+
+def test_equal_lines_meet_in_one_partition(spark):
+    # Rows made up for the test: nulls, both zeros and NaN have to meet their equals.
+    rows = [("1", None, None, 1, None, price, None, "UK", dt.datetime(2024, 1, 1)) for price in (0.0, -0.0, float("nan"), float("nan"), None, None)]
+    lines = spark.createDataFrame(rows, LANDED_SCHEMA).repartition(6)
+    assert quality.distinct_lines(lines).count() == 3
+    assert [r.occurrences for r in quality.exact_duplicate_lines(lines).collect()] == [2, 2, 2]
