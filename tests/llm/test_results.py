@@ -5,6 +5,8 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -51,6 +53,22 @@ def test_token_files_round_trip(spark):
         start += len(expected)
 
 
+def test_encoder_tokenizes_a_word_once_whatever_punctuation_follows():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    encoder, tokenizer = token_files.WordEncoder(definition), Tokenizer.from_str(definition)
+    # Made-up texts.
+    texts = ["Turnips, été", None, "turnips!! (turnips) turnips?! İ! été; don't", "", " <|endoftext|>turnips! ", "turnips..."]
+    ids, ends = encoder.encode(pa.array(texts), 1)
+    expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+    assert [x.tolist() for x in np.split(ids, ends[:-1])] == expected
+
+    encoded, encode = [], encoder._encode
+    encoder._encode = lambda words, *how: encoded.extend(words) or encode(words, *how)
+    encoder.encode(pa.array(["turnips; turnips: été!"]), 1)
+    assert not any("turnips" in text or "été" in text for text in encoded)
+
+
 def test_near_duplicates_against_all_pairs(spark):
     sets = []
     for text in texts():
